@@ -112,3 +112,32 @@ def drop_leading_field(value: Column) -> tuple[Column, Column]:
     lead = F.element_at(parts, 1)
     rest = F.array_join(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), " ")
     return lead, rest
+
+
+# Emoticons: optional hat, eyes, optional nose, mouth; or the same mirrored; or a heart.
+EMOTICON = (
+    r"(?:[<>]?[:;=8][\-o\*']?[\)\]\(\[dDpP/:\}\{@\|\\]"
+    r"|[\)\]\(\[dDpP/:\}\{@\|\\][\-o\*']?[:;=8][<>]?|<3)"
+)
+# Post tokens, tried in order: URLs, emoticons, hashtags and cashtags, words (with inner
+# apostrophes or hyphens), ellipses, and any other single non-space character.
+POST_TOKEN = (
+    r"https?://[^\s\p{Z}]+|" + EMOTICON + r"|[#$][\p{L}\p{N}_]+"
+    r"|[\p{L}\p{N}_]+(?:['\-][\p{L}\p{N}_]+)*|\.(?:\.)+|[^\s\p{Z}]"
+)
+# A handle: '@' and up to 15 word characters, not preceded by a word character or '@'.
+HANDLE = r"(?<![\p{L}\p{N}_@#$%&*!])@[A-Za-z0-9_]{1,15}"
+
+
+def post_tokens(text: Column) -> Column:
+    """Normalised tokens of a post: handles dropped, runs of one character cut to three,
+    everything lower-cased except emoticons (whose case carries meaning, as in ':D')."""
+    shortened = F.regexp_replace(text, r"(.)\1{2,}", "$1$1$1")
+    no_handles = F.regexp_replace(shortened, HANDLE, " ")
+    tokens = F.regexp_extract_all(no_handles, F.lit(POST_TOKEN), 0)
+    return F.transform(tokens, lambda t: F.when(t.rlike("^" + EMOTICON + "$"), t).otherwise(F.lower(t)))
+
+
+def ascii_words(text: Column) -> Column:
+    """Lower-cased maximal runs of ASCII letters a-z."""
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)

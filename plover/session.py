@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app: str = "plover", **conf: str) -
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     settings.update(conf)
@@ -52,3 +53,20 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting its lineage."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path`` (a listing, not a scan)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def partitions_for(size_bytes: int, target_bytes: int = 128 << 20, limit: int = 8192) -> int:
+    """A power-of-two partition count giving about ``target_bytes`` per partition."""
+    wanted = max(1, -(-size_bytes // target_bytes))
+    count = 1
+    while count < wanted and count < limit:
+        count *= 2
+    return count
