@@ -275,7 +275,7 @@ def load_salary_table(spark: SparkSession, tables_dir: str, output: str | None =
     """
     out = _out(spark, output, "load_salary_table")
     lines = _lines(spark, tables_dir).where(F.col("line_no") != 0)
-    parts = records.comma_fields(F.regexp_replace("value", "\r$", ""))
+    parts = records.comma_fields(F.regexp_replace("value", r"\r\z", ""))
     tagged = lines.select("source_file", "line_no", "line_id", "value", parts.alias("_p"))
     tagged = materialise(tagged, f"{out}/staged")
     loaded = tagged.where(F.size("_p") == 3).select(

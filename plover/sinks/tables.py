@@ -10,7 +10,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+
+# Table property listing the columns declared NOT NULL, comma-separated.
+REQUIRED_PROPERTY = "plover.required_columns"
 
 
 def _ddl(schema: StructType) -> str:
@@ -33,15 +37,23 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, location: s
                  partition_by: list[str] | None = None) -> None:
     """Create the table with its declared schema if absent; leave an existing one alone."""
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    required = ",".join(f.name for f in schema.fields if not f.nullable)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{parts} "
-        f"LOCATION '{_quote(location)}'"
+        f"LOCATION '{_quote(location)}' TBLPROPERTIES ('{REQUIRED_PROPERTY}' = '{required}')"
     )
 
 
 def table_schema(spark: SparkSession, name: str) -> StructType:
-    """The declared schema of a table, nullability included."""
-    return spark.table(name).schema
+    """The declared schema of a table, with the nullability its definition declares.
+
+    Parquet tables drop NOT NULL from their catalog schema, so ``ensure_table`` records the
+    required columns in a table property, read back here.
+    """
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    required = {c for c in props.get(REQUIRED_PROPERTY, "").split(",") if c}
+    fields = [StructField(f.name, f.dataType, f.name not in required) for f in spark.table(name).schema.fields]
+    return StructType(fields)
 
 
 def append_table(df: DataFrame, name: str, location: str) -> None:

@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, path: str | list[str], skip_header: bool = F
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-        F.regexp_replace("value", "\r$", "").alias("value"),
+        F.regexp_replace("value", r"\r\z", "").alias("value"),
         *extra,
     )
     # Rows of one split are consecutive ids inside one task; count and anchor each split.
