@@ -67,7 +67,7 @@ def has_hashtag(text: Column, tag: str) -> Column:
 def search_posts(posts: DataFrame, tag: str, lang: str, since: dt.datetime,
                  no_reposts: bool = True) -> DataFrame:
     """Posts with a hashtag, in a language, created at or after ``since``; each post once."""
-    rows = posts.where(
+    rows = posts.select("post_id", "created_at", "ingested_at", "user_id", "lang", "retweeted", "text").where(
         F.col("text").isNotNull() & has_hashtag(F.col("text"), tag)
         & (F.col("lang") == lang) & (F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
     )
@@ -88,7 +88,8 @@ def latest_posts(found: DataFrame, n: int = 10) -> DataFrame:
 
 def top_hashtags_per_day(posts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` hashtags carried by the most posts per day of creation (ties: tag order)."""
-    once = earliest_landing(posts).where(F.col("text").isNotNull())
+    needed = posts.select("post_id", "created_at", "ingested_at", "lang", "text")
+    once = earliest_landing(needed).where(F.col("text").isNotNull())
     tags = once.select(
         F.to_date("created_at").alias("day"), "post_id", F.explode(T.hashtags(F.col("text"))).alias("tag")
     )

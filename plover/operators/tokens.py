@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from plover.functions import text as T
 
-# Largest term list inlined into the query plan as a literal; longer lists are joined.
-INLINE_TERMS_LIMIT = 50_000
+# Largest term list inlined into the query plan as a literal set; longer lists are joined.
+INLINE_TERMS_LIMIT = 10_000
 
 
 def _keep(token: Column) -> Column:
@@ -19,15 +19,15 @@ def filter_tokens(rows: DataFrame, key: str, tokens: str, terms: DataFrame, term
     """Drop tokens equal to a listed term or made of a piece of the ASCII punctuation string.
 
     Order and repeats of the remaining tokens are kept. A term list within
-    ``INLINE_TERMS_LIMIT`` (checked by counting it) is inlined as a literal array, so the filter
+    ``INLINE_TERMS_LIMIT`` (checked by counting it) is inlined as a literal set, so the filter
     is one projection with no shuffle; a longer list is anti-joined with the exploded tokens,
     which are then regrouped per row in their original order.
     """
     distinct_terms = terms.select(F.col(term).alias("_t")).where(F.col("_t").isNotNull()).distinct()
     if distinct_terms.count() <= INLINE_TERMS_LIMIT:
         listed = [r["_t"] for r in distinct_terms.collect()]
-        lookup = F.array(*[F.lit(t) for t in listed]) if listed else F.array().cast("array<string>")
-        kept = F.filter(F.col(tokens), lambda t: ~F.array_contains(lookup, t) & _keep(t))
+        # An IN list of literals becomes a hash-set lookup in the optimised plan.
+        kept = F.filter(F.col(tokens), lambda t: (~t.isin(*listed) if listed else F.lit(True)) & _keep(t))
         return rows.withColumn(tokens, kept)
     exploded = rows.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
     survivors = exploded.join(distinct_terms, exploded["_tok"] == distinct_terms["_t"], "left_anti")

@@ -328,3 +328,12 @@ SELECT post_id, created_at, ingested_at, user_id, user_handle, lang, retweeted,
             ORDER BY ingested_at DESC, text DESC NULLS LAST, lang DESC NULLS LAST) AS rn
   FROM posts) WHERE rn = 1
 """
+
+FILTER_TOKENS_SQL = r"""
+SELECT post_id,
+       list_filter(list_filter(regexp_split_to_array(lower(tweet), '[\s\p{Z}]+'), lambda w: w <> ''),
+         lambda t: NOT list_contains(ft.terms, t)
+                   AND NOT contains('!"#$%&''()*+,-./:;<=>?@[\]^_`{|}~', t)) AS tokens
+FROM labelled_posts, (SELECT list(term) AS terms FROM filter_terms) ft
+WHERE tweet IS NOT NULL
+"""

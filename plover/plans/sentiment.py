@@ -201,7 +201,8 @@ def hashtag_negative_share(spark: SparkSession, tables_dir: str, model_path: str
     """Share of posts the stored classifier calls negative, per hashtag of the raw text."""
     out = _out(spark, output, "hashtag_negative_share")
     model = stored_text_classifier(spark, tables_dir, model_path, out)
-    once = P.earliest_landing(read_table(spark, tables_dir, "posts")).where(F.col("text").isNotNull())
+    posts = read_table(spark, tables_dir, "posts").select("post_id", "ingested_at", "lang", "text")
+    once = P.earliest_landing(posts).where(F.col("text").isNotNull())
     rows = once.select(
         "post_id", T.hashtags(F.col("text")).alias("tags"),
         T.squash_non_alnum(T.drop_hashtags(T.drop_mentions(F.col("text")))).alias("text"),

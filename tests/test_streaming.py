@@ -3,6 +3,10 @@ nothing."""
 
 import datetime as dt
 import json
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
@@ -20,13 +24,20 @@ def _post(i, text, retweeted=False, post_id=None):
                        "text": text, "lang": "en", "user": {"id": 7, "screen_name": "u"}, "retweeted": retweeted}).encode()
 
 
+ARROW_ENV = pa.schema([("message_id", pa.string()), ("publish_ts", pa.timestamp("us")), ("payload", pa.binary())])
+
+
+def _write_file(rows, path):
+    """Write envelope rows as one Parquet file (microsecond wall-clock timestamps)."""
+    table = pa.Table.from_pylist([dict(zip(ARROW_ENV.names, r)) for r in rows], schema=ARROW_ENV)
+    pq.write_table(table, path)
+
+
 def _write_topic(spark, folder, name, parts):
     """Write each part as its own file named <name>-<k>.parquet, in arrival order."""
-    import os
-
     os.makedirs(folder, exist_ok=True)
     for k, rows in enumerate(parts):
-        spark.createDataFrame(rows, ENV).toPandas().to_parquet(f"{folder}/{name}-{k}.parquet")
+        _write_file(rows, f"{folder}/{name}-{k}.parquet")
 
 
 def _messages():
@@ -63,12 +74,9 @@ def test_land_post_messages_equals_batch_over_cuts(spark, scratch):
 
 
 def test_relay_and_dedup_jobs_restart_cleanly(spark, scratch):
-    import os
-
     folder = scratch("tables")
-
     os.makedirs(folder, exist_ok=True)
-    spark.createDataFrame(_messages(), ENV).toPandas().to_parquet(f"{folder}/post_messages.parquet")
+    _write_file(_messages(), f"{folder}/post_messages.parquet")
     relayed = jobs.stream_relay_posts(spark, folder)
     texts = sorted(r["text"] for r in relayed.collect())
     assert len(texts) == 12 and not any(t.startswith("RT @") for t in texts)
@@ -78,11 +86,9 @@ def test_relay_and_dedup_jobs_restart_cleanly(spark, scratch):
 
 
 def test_read_message_stream_decodes(spark, scratch):
-    import os
-
     folder = scratch("tables")
     os.makedirs(folder, exist_ok=True)
-    spark.createDataFrame(_messages(), ENV).toPandas().to_parquet(f"{folder}/post_messages.parquet")
+    _write_file(_messages(), f"{folder}/post_messages.parquet")
     got = {r["message_id"]: r["payload_text"] for r in jobs.read_message_stream(spark, folder).collect()}
     assert got["bad"] is None and "post 1 #tag" in got["m1"]
     assert len(jobs.read_message_stream(spark, folder).collect()) == 15
