@@ -69,4 +69,3 @@ def test_logistic_pipeline_scores_stream_like_batch(spark):
     model = C.fit_logistic_pipeline(df, "text")
     got = {r["id"]: r["predicted"] for r in C.logistic_predict(model, df).collect()}
     assert all(got[i] == i % 2 for i in got)
-    assert F is not None
