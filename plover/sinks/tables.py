@@ -29,6 +29,12 @@ def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a database (namespace) if absent; leave an existing one alone."""
+    where = f" LOCATION '{_quote(location)}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
