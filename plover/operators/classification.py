@@ -73,13 +73,7 @@ def naive_bayes_weights(counts: DataFrame, labels: DataFrame, key: str, label: s
     return weights.unionByName(priors)
 
 
-def naive_bayes_predict(counts: DataFrame, rows: DataFrame, key: str, weights: DataFrame,
-                        label: str = "label") -> DataFrame:
-    """Predict a class for every row of ``rows`` (class 0 or 1 only).
-
-    Score of class c = its prior + sum over known term occurrences of their weight; the higher
-    score wins, class 0 on ties; a row with no known term gets the larger prior.
-    """
+def _class_weights(weights: DataFrame, label: str):
     term_w = weights.where(F.col("term").isNotNull()).groupBy("term").agg(
         F.max(F.when(F.col(label) == 0, F.col("log_weight"))).alias("w0"),
         F.max(F.when(F.col(label) == 1, F.col("log_weight"))).alias("w1"),
@@ -88,6 +82,34 @@ def naive_bayes_predict(counts: DataFrame, rows: DataFrame, key: str, weights: D
         F.max(F.when(F.col(label) == 0, F.col("log_weight"))).alias("p0"),
         F.max(F.when(F.col(label) == 1, F.col("log_weight"))).alias("p1"),
     ).first()
+    return term_w, priors
+
+
+def naive_bayes_classify(rows: DataFrame, keys: list[str], text: str, weights: DataFrame,
+                         label: str = "label") -> DataFrame:
+    """Predict class 0 or 1 for every row, in one pass over the rows' terms.
+
+    Each term occurrence is exploded (a row without terms keeps one null term), joined with the
+    weight table and summed per row; ``keys`` must identify a row. Score of class c = its
+    prior + the weights of its known term occurrences; the higher score wins, class 0 on ties,
+    and a row with no known term gets the larger prior. The weight table has one row per
+    vocabulary term; Spark broadcasts it when it measures it small and otherwise shuffles by
+    term, splitting hot terms.
+    """
+    term_w, priors = _class_weights(weights, label)
+    exploded = rows.select(*keys, F.explode_outer(T.terms(F.col(text))).alias("term"))
+    sums = exploded.join(term_w, "term", "left").groupBy(*keys).agg(
+        F.sum("w0").alias("s0"), F.sum("w1").alias("s1")
+    )
+    s0 = F.lit(priors["p0"]) + F.coalesce(F.col("s0"), F.lit(0.0))
+    s1 = F.lit(priors["p1"]) + F.coalesce(F.col("s1"), F.lit(0.0))
+    return sums.withColumn("predicted", F.when(s1 > s0, 1).otherwise(0)).drop("s0", "s1")
+
+
+def naive_bayes_predict(counts: DataFrame, rows: DataFrame, key: str, weights: DataFrame,
+                        label: str = "label") -> DataFrame:
+    """Predict a class for every row of ``rows`` from precomputed (key, term, n) counts."""
+    term_w, priors = _class_weights(weights, label)
     sums = counts.join(term_w, "term").groupBy(key).agg(
         F.sum(F.col("n") * F.col("w0")).alias("s0"), F.sum(F.col("n") * F.col("w1")).alias("s1")
     )

@@ -85,8 +85,7 @@ def fit_naive_bayes(spark: SparkSession, tables_dir: str, output: str | None = N
 
 def _nb_holdout_predictions(spark, tables_dir, weights: DataFrame) -> DataFrame:
     held = training_rows(spark, tables_dir).where("held_out")
-    counts = C.term_counts(held, "post_id", "text")
-    return C.naive_bayes_predict(counts, held.select("post_id", "label"), "post_id", weights)
+    return C.naive_bayes_classify(held, ["post_id", "label"], "text", weights)
 
 
 def train_naive_bayes_classifier(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -105,13 +104,12 @@ def classify_text(spark: SparkSession, tables_dir: str, output: str | None = Non
     """Every landed post with text, classified by the stored naive Bayes model."""
     weights = fit_naive_bayes(spark, tables_dir, output)
     posts = read_table(spark, tables_dir, "posts").where(F.col("text").isNotNull())
+    # A row id keeps repeated identical rows apart; it is fixed by the scan's file splits.
     rows = posts.select(
         F.monotonically_increasing_id().alias("_row"), "post_id", "ingested_at",
         T.drop_mentions(F.col("text")).alias("text"),
     )
-    rows = materialise(rows, scratch_path(spark, "classify_text_rows"))
-    counts = C.term_counts(rows, "_row", "text")
-    scored = C.naive_bayes_predict(counts, rows.select("_row", "post_id", "ingested_at"), "_row", weights)
+    scored = C.naive_bayes_classify(rows, ["_row", "post_id", "ingested_at"], "text", weights)
     return scored.select("post_id", "ingested_at", "predicted")
 
 
