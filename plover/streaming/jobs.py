@@ -213,6 +213,33 @@ def stream_post_counts_per_minute(spark: SparkSession, tables_dir: str, output:
         F.sum("posts").alias("posts"), F.sum("reposts").alias("reposts"))
 
 
+def stream_hashtag_counts_per_hour(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Distinct posts per hashtag and hour of creation from the post topic, late messages
+    included: the streaming form of the daily hashtag report.
+
+    Each batch lands its new posts (once per post id, as ``land_post_messages``) and writes
+    its own (hour, tag) counts; the result sums them, so a post is counted once however late
+    it arrives. Posts without a parseable creation time are left out.
+    """
+    out = output or scratch_path(spark, "stream_hashtag_counts_per_hour")
+    landed, rejects, hourly = (BatchOutput(f"{out}/posts"), BatchOutput(f"{out}/rejects"),
+                               BatchOutput(f"{out}/hourly_tag_counts"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = MSG.readable_posts(batch).persist()
+        rejects.write(parsed.where(F.col("reason").isNotNull()).select("message_id", "publish_ts", "payload", "reason"), batch_id)
+        good = parsed.where(F.col("reason").isNull()).select("message_id", "publish_ts", "post_id", "created_at", "text")
+        landed.write(_first_new_copies(good, "post_id", ["publish_ts", "message_id"], landed, batch_id), batch_id)
+        parsed.unpersist()
+        new = batch.sparkSession.read.parquet(f"{landed.folder}/batch_id={batch_id}").where(F.col("created_at").isNotNull())
+        tags = new.select(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start"),
+                          F.explode(T.hashtags(F.col("text"))).alias("tag"))
+        hourly.write(tags.groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("posts")), batch_id)
+
+    _run_twice(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
+    return hourly.read(spark).groupBy("hour_start", "tag").agg(F.sum("posts").alias("posts"))
+
+
 # --- quote streams -------------------------------------------------------------------------
 
 
@@ -295,3 +322,11 @@ FROM ({QUOTE_BARS_SQL.replace('{topic}', '(' + FIRST_QUOTE_COPIES_SQL + ')')})
 """
 
 STREAM_FIT_PER_MESSAGE_SQL = f"SELECT message_id, bar_time, open, predicted_close FROM ({PER_MESSAGE_FIT_SQL})"
+
+STREAM_HASHTAG_COUNTS_PER_HOUR_SQL = rf"""
+SELECT date_trunc('hour', created_at) AS hour_start, tag, count(*)::BIGINT AS posts FROM (
+  SELECT created_at, unnest(list_distinct(list_filter(list_transform(regexp_split_to_array(lower(text), '[\s\p{{Z}}]+'),
+           lambda w: regexp_extract(w, '^#([\p{{L}}\p{{N}}_]+)', 1)), lambda t: t <> ''))) AS tag
+  FROM ({_LANDED_POSTS_SQL}) WHERE created_at IS NOT NULL
+) GROUP BY 1, 2
+"""

@@ -49,6 +49,8 @@ CASES = {
     "stream_relay_posts": (streams.stream_relay_posts, streams.STREAM_RELAY_POSTS_SQL),
     "stream_post_counts_per_minute": (streams.stream_post_counts_per_minute, streams.STREAM_POST_COUNTS_PER_MINUTE_SQL),
     "land_quote_bars": (streams.land_quote_bars, streams.LAND_QUOTE_BARS_SQL),
+    "stream_hashtag_counts_per_hour": (streams.stream_hashtag_counts_per_hour, streams.STREAM_HASHTAG_COUNTS_PER_HOUR_SQL),
+    "filter_tokens": (posts.filter_tokens, posts.FILTER_TOKENS_SQL),
 }
 
 
