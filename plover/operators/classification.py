@@ -145,11 +145,12 @@ def terms_stage(text_col: str, out: str = "terms") -> SQLTransformer:
 
 
 def fit_logistic_pipeline(train: DataFrame, text_col: str, label: str = "label", c: float = 1.0,
-                          max_iter: int = 500, tol: float = 1e-10) -> PipelineModel:
+                          max_iter: int = 500, tol: float = 1e-8) -> PipelineModel:
     """Term counts plus binary logistic regression with an L2 penalty and a free intercept.
 
     The objective |w|^2 / 2 + C * sum(loss) equals MLlib's mean loss + regParam |w|^2 / 2 times
-    C * n, so regParam = 1 / (C * n) with no feature scaling gives the same optimum.
+    C * n, so regParam = 1 / (C * n) with no feature scaling gives the same optimum. A
+    tolerance of 1e-8 leaves the objective's gradient norm far below 1e-4 per training row.
     """
     n = train.count()
     pipeline = Pipeline(stages=[
