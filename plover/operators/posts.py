@@ -86,16 +86,27 @@ def latest_posts(found: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "post_id", "created_at", "text")
 
 
-def top_hashtags_per_day(posts: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` hashtags carried by the most posts per day of creation (ties: tag order)."""
+# Slices each day's tags are spread over before the per-day ranking (see top_hashtags_per_day).
+TOP_K_SLICES = 64
+
+
+def top_hashtags_per_day(posts: DataFrame, n: int = 10, slices: int = TOP_K_SLICES) -> DataFrame:
+    """The ``n`` hashtags carried by the most posts per day of creation (ties: tag order).
+
+    A two-stage top-n: tags are first ranked within (day, hash slice of the tag), keeping n per
+    slice, and only those survivors are ranked per day, so no task sorts all of a day's tags.
+    """
     needed = posts.select("post_id", "created_at", "ingested_at", "lang", "text")
     once = earliest_landing(needed).where(F.col("text").isNotNull())
     tags = once.select(
         F.to_date("created_at").alias("day"), "post_id", F.explode(T.hashtags(F.col("text"))).alias("tag")
     )
     counts = tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts"))
-    w = Window.partitionBy("day").orderBy(F.desc("posts"), F.asc("tag"))
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.desc("posts"), F.asc("tag")]
+    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("tag"), F.lit(slices)))
+    local = sliced.withColumn("_r", F.row_number().over(Window.partitionBy("day", "_slice").orderBy(*order)))
+    survivors = local.where(F.col("_r") <= n)
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= n).select("day", "rank", "tag", "posts")
 
 
