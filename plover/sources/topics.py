@@ -8,7 +8,6 @@ source lists the topic folder and keeps to the files whose names match ``pattern
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plover.operators.messages import ENVELOPE
 

@@ -12,14 +12,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.functions import messages as M
 from plover.functions import text as T
 from plover.operators import messages as MSG
 from plover.operators.classification import logistic_predict
 from plover.plans.messages import FIRST_QUOTE_COPIES_SQL, PER_MESSAGE_FIT_SQL, POST_FIELDS_SQL, QUOTE_BARS_SQL
 from plover.session import scratch_path
 from plover.sinks import tables
-from plover.sinks.topics import publish, text_payload
+from plover.sinks.topics import text_payload
 from plover.sources import topics
 from plover.streaming.engine import BatchOutput, run_until_caught_up, unseen
 

@@ -3,7 +3,6 @@ and the shape of key plans."""
 
 import collections
 import json
-import math
 import re
 
 import duckdb
