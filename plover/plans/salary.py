@@ -160,6 +160,13 @@ def load_linear_model(spark: SparkSession, model_path: str) -> tuple[float | Non
     return regression.model_constants(spark.read.parquet(model_path))
 
 
+def fit_holdout_model(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Fit salary on years over the seeded 80% training split and store the one-row model."""
+    points = _holdout_points(spark, tables_dir)
+    regression.fit_ols(points.where(~F.col("held_out")), "years", "salary").write.mode("overwrite").parquet(model_path)
+    return spark.read.parquet(model_path)
+
+
 def holdout_regression(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Fit salary on years over the seeded 80% training split and predict the held-out lines.
 
@@ -169,8 +176,7 @@ def holdout_regression(spark: SparkSession, tables_dir: str, output: str | None
     """
     out = _out(spark, output, "holdout_regression")
     points = _holdout_points(spark, tables_dir)
-    model = regression.fit_ols(points.where(~F.col("held_out")), "years", "salary")
-    model.write.mode("overwrite").parquet(f"{out}/model")
+    fit_holdout_model(spark, tables_dir, f"{out}/model")
     slope, intercept = load_linear_model(spark, f"{out}/model")
     if slope is None:
         predictions = points.limit(0)
@@ -216,12 +222,12 @@ def score_with_stored_model(spark: SparkSession, tables_dir: str, model_path: st
 
     Fields are read as in the keyed summary (integers, else both zero); numbers stay typed.
     Lines without three fields go to ``<output>/rejects``. Without ``model_path`` the model is
-    first fitted and stored by ``holdout_regression``.
+    first fitted and stored as ``holdout_regression`` fits it.
     """
     out = _out(spark, output, "score_with_stored_model")
     if model_path is None:
-        holdout_regression(spark, tables_dir, output=f"{out}/holdout")
-        model_path = f"{out}/holdout/model"
+        model_path = f"{out}/model"
+        fit_holdout_model(spark, tables_dir, model_path)
     slope, intercept = load_linear_model(spark, model_path)
     parsed = records.parse_ints_or_zero(_lines(spark, tables_dir))
     parsed.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
