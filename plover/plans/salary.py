@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from plover.functions.numbers import parse_finite_double, trimmed
 from plover.functions.split import is_held_out
 from plover.operators import keyed, records, regression
 from plover.session import materialise, scratch_path
@@ -263,6 +264,40 @@ def approx_salary_quantiles_per_file(spark: SparkSession, tables_dir: str) -> Da
     ).select("source_file", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+# Salaries at or above this magnitude are taken as corrupt (the uploads hold 21-digit values).
+OVERSIZED_SALARY = 1e12
+
+
+def salary_line_quality_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file, how many lines fall in each quality class, in one aggregate pass.
+
+    Each line lands in the first class it meets: header (line 0 whose first field is not a
+    number), blank, wrong field count (not three), non-numeric (years or salary not a finite
+    number), negative salary, oversized salary (magnitude of 1e12 or more), else valid. The
+    classes add up to the file's lines, so the report shows what the fits would swallow.
+    """
+    lines = _lines(spark, tables_dir)
+    parts = records.comma_fields(F.col("value"))
+    x = parse_finite_double(parts.getItem(0))
+    y = parse_finite_double(parts.getItem(1))
+    blank = trimmed(F.col("value")) == ""
+    cls = (
+        F.when((F.col("line_no") == 0) & x.isNull() & ~blank, "header")
+        .when(blank, "blank")
+        .when(F.size(parts) != 3, "wrong_field_count")
+        .when(x.isNull() | y.isNull(), "non_numeric")
+        .when(y < 0, "negative_salary")
+        .when(F.abs(y) >= OVERSIZED_SALARY, "oversized_salary")
+        .otherwise("valid")
+    )
+    classes = ["header", "blank", "wrong_field_count", "non_numeric", "negative_salary",
+               "oversized_salary", "valid"]
+    tagged = lines.select("source_file", cls.alias("cls"))
+    return tagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col("cls") == c).alias(c) for c in classes]
+    )
+
+
 SALARY_TABLE_SCHEMA = StructType([
     StructField("source_file", StringType(), False),
     StructField("line_no", IntegerType(), False),
@@ -436,3 +471,38 @@ FROM (SELECT source_file, line_no, string_split(regexp_replace(value, '\r$', '')
       FROM salary_lines WHERE line_no <> 0)
 WHERE len(p) = 3
 """
+
+SALARY_LINE_QUALITY_PER_FILE_SQL = r"""
+WITH t AS (
+  SELECT source_file, line_no, p,
+         regexp_replace(value, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') = '' AS blank,
+         CASE WHEN regexp_full_match(regexp_replace(p[1], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'),
+                   '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND isfinite(try_cast(regexp_replace(p[1], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE))
+              THEN try_cast(regexp_replace(p[1], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE) END AS x,
+         CASE WHEN regexp_full_match(regexp_replace(p[2], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'),
+                   '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND isfinite(try_cast(regexp_replace(p[2], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE))
+              THEN try_cast(regexp_replace(p[2], '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS DOUBLE) END AS y
+  FROM (SELECT source_file, line_no, value, string_split(value, ',') AS p FROM salary_lines)
+), c AS (
+  SELECT source_file,
+         CASE WHEN line_no = 0 AND x IS NULL AND NOT blank THEN 'header'
+              WHEN blank THEN 'blank'
+              WHEN len(p) <> 3 THEN 'wrong_field_count'
+              WHEN x IS NULL OR y IS NULL THEN 'non_numeric'
+              WHEN y < 0 THEN 'negative_salary'
+              WHEN abs(y) >= 1e12 THEN 'oversized_salary'
+              ELSE 'valid' END AS cls
+  FROM t
+)
+SELECT source_file, count(*) AS lines,
+       count(*) FILTER (WHERE cls = 'header') AS header,
+       count(*) FILTER (WHERE cls = 'blank') AS blank,
+       count(*) FILTER (WHERE cls = 'wrong_field_count') AS wrong_field_count,
+       count(*) FILTER (WHERE cls = 'non_numeric') AS non_numeric,
+       count(*) FILTER (WHERE cls = 'negative_salary') AS negative_salary,
+       count(*) FILTER (WHERE cls = 'oversized_salary') AS oversized_salary,
+       count(*) FILTER (WHERE cls = 'valid') AS valid
+FROM c GROUP BY source_file
+"""
