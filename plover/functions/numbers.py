@@ -18,17 +18,32 @@ def trimmed(field: Column) -> Column:
     return F.regexp_replace(field, _EDGE_SPACE, "")
 
 
+# The same shapes with surrounding white space, matched in one pass ('\z' is the very end of
+# the text; '$' would also match before a final line break).
+_INTEGER_FIELD = r"^[\s\p{Z}]*([+-]?[0-9]+)[\s\p{Z}]*\z"
+_DECIMAL_FIELD = r"^[\s\p{Z}]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\p{Z}]*\z"
+
+
 def parse_long(field: Column) -> Column:
     """The trimmed field as a signed 64-bit integer, or null if it is not one."""
-    t = trimmed(field)
-    return F.when(t.rlike(INTEGER), t.try_cast("bigint"))
+    digits = F.regexp_extract(field, _INTEGER_FIELD, 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
+
+
+def parse_double(field: Column) -> Column:
+    """The trimmed field as a double when it is a decimal numeral (may be infinite)."""
+    numeral = F.regexp_extract(field, _DECIMAL_FIELD, 1)
+    return F.when(numeral != "", numeral.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value when it is finite, else null."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_finite_double(field: Column) -> Column:
     """The trimmed field as a finite double, or null for junk, NaN, infinity or overflow."""
-    t = trimmed(field)
-    value = F.when(t.rlike(DECIMAL_NUMERAL), t.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return finite(parse_double(field))
 
 
 def plain_decimal(x: Column) -> Column:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plover.functions.numbers import parse_finite_double, parse_long
+from plover.functions.numbers import finite, parse_double, parse_long
 
 
 class Parsed(NamedTuple):
@@ -49,13 +49,14 @@ def parse_ints_or_zero(
     A field is an integer when, trimmed of white space, it is an optional sign and ASCII digits
     that fit a signed 64-bit integer. Lines with another number of fields are rejected.
     """
-    parts = comma_fields(F.col(value))
-    three = lines.where(F.size(parts) == 3)
-    parsed = [parse_long(parts.getItem(i)) for i in range(3)]
-    ok = parsed[0].isNotNull() & parsed[1].isNotNull() & parsed[2].isNotNull()
-    rows = three.select(
+    split = lines.select(*keep, comma_fields(F.col(value)).alias("_p"))
+    three = split.where(F.size("_p") == 3)
+    # Parsed in their own projection, so each field's pattern runs once per line.
+    parsed = three.select(*keep, *[parse_long(F.col("_p").getItem(i)).alias(f"_v{i}") for i in range(3)])
+    ok = F.col("_v0").isNotNull() & F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
+    rows = parsed.select(
         *keep,
-        *[F.when(ok, p).otherwise(F.lit(0).cast("bigint")).alias(n) for p, n in zip(parsed, names)],
+        *[F.when(ok, F.col(f"_v{i}")).otherwise(F.lit(0).cast("bigint")).alias(n) for i, n in enumerate(names)],
     )
     return Parsed(rows, _field_count_rejects(lines, value, 3))
 
@@ -75,13 +76,17 @@ def parse_doubles(
     """
     if skip_header:
         lines = lines.where(F.col("line_no") != 0)
-    parts = comma_fields(F.col(value))
-    x = parse_finite_double(parts.getItem(0))
-    y = parse_finite_double(parts.getItem(1))
-    valid = (F.size(parts) == 3) & x.isNotNull() & y.isNotNull()
-    tagged = lines.select(
-        "*", F.when(valid, x).alias(names[0]), F.when(valid, y).alias(names[1]),
-        valid.alias("_valid"), F.size(parts).alias("_fields"),
+    split = lines.select("*", comma_fields(F.col(value)).alias("_p"))
+    # Parsed in their own projection, so each field's pattern runs once per line.
+    raw = split.select(
+        *lines.columns, F.size("_p").alias("_fields"),
+        parse_double(F.col("_p").getItem(0)).alias("_x"), parse_double(F.col("_p").getItem(1)).alias("_y"),
+    )
+    x, y = finite(F.col("_x")), finite(F.col("_y"))
+    valid = (F.col("_fields") == 3) & x.isNotNull() & y.isNotNull()
+    tagged = raw.select(
+        *lines.columns, "_fields", F.when(valid, x).alias(names[0]), F.when(valid, y).alias(names[1]),
+        valid.alias("_valid"),
     )
     rows = tagged.where("_valid").select(*keep, *names)
     rejects = tagged.where(~F.col("_valid")).select(
