@@ -1,9 +1,9 @@
 """Streaming jobs over the post, relay and quote topics.
 
-Each job takes the folder holding the topics, runs its stream until it has caught up, then
-restarts once from its checkpoint (which must add nothing), and returns its output table.
-Outputs, quarantine folders and checkpoints go under ``output``, or a fresh folder in the
-shared checkpoint folder.
+Each job takes the folder holding the topics, runs its stream until it has caught up and
+returns its output table. Outputs, quarantine folders and checkpoints go under ``output``, or a
+fresh folder in the shared checkpoint folder; calling a job again with the same ``output``
+resumes from its checkpoint and adds only what arrived since.
 """
 
 from __future__ import annotations
@@ -27,10 +27,9 @@ def _stream(spark, tables_dir, name, max_files=None):
     return topics.read_topic_stream(spark, tables_dir, topics.topic_table_pattern(name), max_files)
 
 
-def _run_twice(stream_factory, handle, checkpoint):
-    """Run to the end, then restart from the checkpoint, as a resumed job would."""
-    for _ in range(2):
-        run_until_caught_up(stream_factory(), handle, checkpoint)
+def _run(stream_factory, handle, checkpoint):
+    """Run the stream until it has caught up with its topic."""
+    run_until_caught_up(stream_factory(), handle, checkpoint)
 
 
 def _first_new_copies(batch: DataFrame, key: str, order: list[str], out: BatchOutput, batch_id: int) -> DataFrame:
@@ -46,11 +45,10 @@ def read_message_stream(spark: SparkSession, tables_dir: str, output: str | None
     payload decoded as UTF-8 (null when invalid). The file sink's log and the checkpoint make
     a restart resume after the last written batch."""
     out = output or scratch_path(spark, "read_message_stream")
-    for _ in range(2):
-        stream = MSG.decoded(_stream(spark, tables_dir, "post_messages")).drop("payload")
-        query = (stream.writeStream.format("parquet").option("path", f"{out}/rows")
-                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        query.awaitTermination()
+    stream = MSG.decoded(_stream(spark, tables_dir, "post_messages")).drop("payload")
+    query = (stream.writeStream.format("parquet").option("path", f"{out}/rows")
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -59,10 +57,9 @@ def stream_append_table(spark: SparkSession, tables_dir: str, output: str | None
     out = output or scratch_path(spark, "stream_append_table")
     name = tables.unique_table_name("relay_copy")
     tables.ensure_table(spark, name, _stream(spark, tables_dir, "relay_messages").schema, f"{out}/table")
-    for _ in range(2):
-        query = (_stream(spark, tables_dir, "relay_messages").writeStream
-                 .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).toTable(name))
-        query.awaitTermination()
+    query = (_stream(spark, tables_dir, "relay_messages").writeStream
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).toTable(name))
+    query.awaitTermination()
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 
@@ -75,7 +72,7 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str, output: str | No
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept.write(_first_new_copies(batch, "message_id", ["publish_ts", "payload"], kept, batch_id), batch_id)
 
-    _run_twice(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
     return kept.read(spark)
 
 
@@ -93,7 +90,7 @@ def land_post_messages(spark: SparkSession, tables_dir: str, output: str | None
         landed.write(_first_new_copies(good, "post_id", ["publish_ts", "message_id"], landed, batch_id), batch_id)
         parsed.unpersist()
 
-    _run_twice(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
     return landed.read(spark).select(*columns)
 
 
@@ -116,7 +113,7 @@ def stream_relay_posts(spark: SparkSession, tables_dir: str, output: str | None
         relayed.write(new.select("message_id", "publish_ts", text_payload(F.col("text")).alias("payload")), batch_id)
         parsed.unpersist()
 
-    _run_twice(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
     return relayed.read(spark).select("message_id", F.col("payload").cast("string").alias("text"))
 
 
@@ -152,7 +149,7 @@ def stream_classify(spark: SparkSession, tables_dir: str, model_path: str | None
         scored.write(rows.select("message_id", "publish_ts", "tweet",
                                  F.col("predicted").cast("string").alias("sentiment")), batch_id)
 
-    _run_twice(lambda: _stream(spark, tables_dir, "relay_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "relay_messages"), handle, f"{out}/checkpoint")
     return scored.read(spark).select("message_id", "tweet", "sentiment")
 
 
@@ -177,7 +174,7 @@ def stream_sentiment_share_per_hour(spark: SparkSession, tables_dir: str, model_
             F.count(F.lit(1)).alias("messages"), F.count_if(F.col("predicted") == 1).alias("negative"))
         hourly.write(counts, batch_id)
 
-    _run_twice(lambda: _stream(spark, tables_dir, "relay_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "relay_messages"), handle, f"{out}/checkpoint")
     return hourly.read(spark).groupBy("hour_start").agg(
         F.sum("messages").alias("messages"), F.sum("negative").alias("negative")
     ).withColumn("negative_share", F.col("negative") / F.col("messages"))
@@ -207,7 +204,7 @@ def stream_post_counts_per_minute(spark: SparkSession, tables_dir: str, output:
             F.count(F.lit(1)).alias("posts"), F.count_if(repost).alias("reposts"))
         minutes.write(counts, batch_id)
 
-    _run_twice(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
     return minutes.read(spark).groupBy("window_start", "lang").agg(
         F.sum("posts").alias("posts"), F.sum("reposts").alias("reposts"))
 
@@ -235,7 +232,7 @@ def stream_hashtag_counts_per_hour(spark: SparkSession, tables_dir: str, output:
                           F.explode(T.hashtags(F.col("text"))).alias("tag"))
         hourly.write(tags.groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("posts")), batch_id)
 
-    _run_twice(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
     return hourly.read(spark).groupBy("hour_start", "tag").agg(F.sum("posts").alias("posts"))
 
 
@@ -253,11 +250,12 @@ def land_quote_bars(spark: SparkSession, tables_dir: str, output: str | None = N
     ids, rejects, bars = BatchOutput(f"{out}/messages"), BatchOutput(f"{out}/rejects"), BatchOutput(f"{out}/bars")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_quote_messages(batch, ids, rejects, batch_id)
+        new = _new_quote_messages(batch, ids, rejects, batch_id).persist()
         ids.write(new.select("message_id", "publish_ts"), batch_id)
         bars.write(MSG.quote_bars(new).drop("publish_ts", "bar_key"), batch_id)
+        new.unpersist()
 
-    _run_twice(lambda: _stream(spark, tables_dir, "quote_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "quote_messages"), handle, f"{out}/checkpoint")
     return bars.read(spark)
 
 
@@ -269,12 +267,13 @@ def stream_fit_per_message(spark: SparkSession, tables_dir: str, output: str | N
                                  BatchOutput(f"{out}/predictions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_quote_messages(batch, ids, rejects, batch_id)
+        new = _new_quote_messages(batch, ids, rejects, batch_id).persist()
         ids.write(new.select("message_id", "publish_ts"), batch_id)
         fitted = MSG.fit_per_message(MSG.quote_bars(new))
         predictions.write(fitted.select("message_id", "bar_time", "open", "predicted_close"), batch_id)
+        new.unpersist()
 
-    _run_twice(lambda: _stream(spark, tables_dir, "quote_messages"), handle, f"{out}/checkpoint")
+    _run(lambda: _stream(spark, tables_dir, "quote_messages"), handle, f"{out}/checkpoint")
     return predictions.read(spark)
 
 

@@ -77,18 +77,23 @@ def test_relay_and_dedup_jobs_restart_cleanly(spark, scratch):
     folder = scratch("tables")
     os.makedirs(folder, exist_ok=True)
     _write_file(_messages(), f"{folder}/post_messages.parquet")
-    relayed = jobs.stream_relay_posts(spark, folder)
-    texts = sorted(r["text"] for r in relayed.collect())
-    assert len(texts) == 12 and not any(t.startswith("RT @") for t in texts)
-    deduped = jobs.stream_dedup_messages(spark, folder)
-    counts = {r["message_id"]: r["publish_ts"] for r in deduped.collect()}
-    assert len(counts) == 14 and counts["m3"] == T0 + dt.timedelta(minutes=3)
+    relay_out, dedup_out = scratch("relay"), scratch("dedup")
+    for _ in range(2):  # the second call resumes from the checkpoint and must add nothing
+        relayed = jobs.stream_relay_posts(spark, folder, output=relay_out)
+        texts = sorted(r["text"] for r in relayed.collect())
+        assert len(texts) == 12 and not any(t.startswith("RT @") for t in texts)
+        deduped = jobs.stream_dedup_messages(spark, folder, output=dedup_out)
+        rows = deduped.collect()
+        counts = {r["message_id"]: r["publish_ts"] for r in rows}
+        assert len(rows) == len(counts) == 14 and counts["m3"] == T0 + dt.timedelta(minutes=3)
 
 
 def test_read_message_stream_decodes(spark, scratch):
     folder = scratch("tables")
     os.makedirs(folder, exist_ok=True)
     _write_file(_messages(), f"{folder}/post_messages.parquet")
-    got = {r["message_id"]: r["payload_text"] for r in jobs.read_message_stream(spark, folder).collect()}
+    out = scratch("read")
+    got = {r["message_id"]: r["payload_text"] for r in jobs.read_message_stream(spark, folder, output=out).collect()}
     assert got["bad"] is None and "post 1 #tag" in got["m1"]
-    assert len(jobs.read_message_stream(spark, folder).collect()) == 15
+    again = jobs.read_message_stream(spark, folder, output=out)  # resumes: nothing new to add
+    assert again.count() == 15
