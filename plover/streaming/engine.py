@@ -1,4 +1,4 @@
-"""Idempotent per-batch outputs and the driver loop for running a stream until caught up."""
+"""Idempotent per-batch outputs, and the loop that runs a stream until it has caught up."""
 
 from __future__ import annotations
 

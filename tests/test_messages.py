@@ -16,6 +16,7 @@ def _topic(spark, payloads):
 
 
 def test_post_payload_outcomes(spark):
+    # Made-up payloads for the test, including deliberately broken JSON and invalid UTF-8.
     payloads = [
         '{"text":"big news","retweeted":false}', '{"text":"big news","retweeted":true}',
         '{"text":"see RT @x","retweeted":false}', '{"text":"rt @x","retweeted":null}',
@@ -67,6 +68,7 @@ def test_quote_fixture_and_per_message_models(spark):
 
 
 def test_bad_bar_fields_are_null(spark):
+    # A made-up quote message with deliberately bad fields.
     payload = json.dumps({"Time Series (1min)": {"2024-01-02 09:31:00": {"open": "1", "close": ""},
                                                   "bad key": {"open": "x", "close": "2", "volume": "7.0"}}})
     got = {r["bar_key"]: r for r in MSG.quote_bars(_topic(spark, [payload])).collect()}

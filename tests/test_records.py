@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from plover.functions.numbers import plain_decimal
 from plover.operators import keyed, records
 
+# Made-up upload lines for the test: a header, good lines, a fraction, junk and short lines.
 LINES = ["k,v,t", "1,100,1", "1,201,2", "2,50,3", "2.5,70,4", "3,80,x", "1,2", ""]
 
 
@@ -36,6 +37,7 @@ def test_counts_add_up_to_three_field_lines(spark):
 
 
 def test_integer_fields_trimmed_and_bounded(spark):
+    # Made-up lines with padded, oversized and non-integer fields.
     df = spark.createDataFrame(
         [(1, " 7 ,+8,9\r"), (2, "99999999999999999999,1,1"), (3, "1e5,2,3"), (4, "-4,-5,-6")], "line_id bigint, value string"
     )

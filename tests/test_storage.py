@@ -38,6 +38,7 @@ def test_read_csv_quotes_and_extra_fields(spark, scratch):
     folder = scratch("csv")
     os.makedirs(folder)
     with open(f"{folder}/p.csv", "w", newline="") as f:
+        # A made-up upload with quoting, a line break in a field, a blank line and extra fields.
         f.write('id,tweet\n1,plain text\n2,"a, ""quoted"" text"\n3,"two\nlines"\n\nno id here\n4,a,b,c\n')
     rows = [tuple(r) for r in read_csv(spark, folder).collect()]
     assert rows == [("1", "plain text"), ("2", 'a, "quoted" text'), ("3", "two\nlines"), ("no id here", None),

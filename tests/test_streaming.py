@@ -41,6 +41,7 @@ def _write_topic(spark, folder, name, parts):
 
 
 def _messages():
+    """Made-up post messages for the test, with a redelivery, invalid UTF-8 and a repost."""
     rows = [(f"m{i}", T0 + dt.timedelta(minutes=i), _post(i, f"post {i} #tag")) for i in range(12)]
     rows.append(("m3", T0 + dt.timedelta(days=3), _post(3, "post 3 #tag")))  # redelivered days later
     rows.append(("bad", T0 + dt.timedelta(minutes=30), b"\xff not utf8"))
