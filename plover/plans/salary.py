@@ -298,6 +298,27 @@ def salary_line_quality_per_file(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def robust_fit_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file, the salary-on-years line fitted on its valid lines only (non-negative
+    salaries under 1e12), next to the plain fit over all of its numeric data lines.
+
+    Both fits are the same grouped aggregates; the difference shows how much corrupt salaries
+    move a file's line. Data lines are those of ``parse_doubles`` (line 0 skipped).
+    """
+    points = _decimal_points(spark, tables_dir, True)
+    clean = points.where((F.col("salary") >= 0) & (F.col("salary") < OVERSIZED_SALARY))
+    robust = regression.fit_ols_by_group(clean, "source_file", "years", "salary")
+    plain = regression.fit_ols_by_group(points, "source_file", "years", "salary").select(
+        "source_file", F.col("slope").alias("plain_slope"), F.col("intercept").alias("plain_intercept"),
+        F.col("n").alias("plain_n"),
+    )
+    joined = plain.join(robust, "source_file", "left")
+    return joined.select(
+        "source_file", "slope", "intercept", F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        "plain_slope", "plain_intercept", "plain_n",
+    )
+
+
 SALARY_TABLE_SCHEMA = StructType([
     StructField("source_file", StringType(), False),
     StructField("line_no", IntegerType(), False),
@@ -506,3 +527,13 @@ SELECT source_file, count(*) AS lines,
        count(*) FILTER (WHERE cls = 'valid') AS valid
 FROM c GROUP BY source_file
 """
+
+ROBUST_FIT_BY_GROUP_SQL = f"""
+WITH pts AS ({_DOUBLE_POINTS_SQL}),
+     plain AS (SELECT source_file, {_OLS_SQL} FROM pts WHERE line_no <> 0 GROUP BY source_file),
+     robust AS (SELECT source_file, {_OLS_SQL} FROM pts
+                WHERE line_no <> 0 AND salary >= 0 AND salary < 1e12 GROUP BY source_file)
+SELECT p.source_file, r.slope, r.intercept, coalesce(r.n, 0) AS n,
+       p.slope AS plain_slope, p.intercept AS plain_intercept, p.n AS plain_n
+FROM plain p LEFT JOIN robust r USING (source_file)
+"""

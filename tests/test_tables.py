@@ -27,6 +27,7 @@ CASES = {
     "grouped_regression": (salary.grouped_regression, salary.GROUPED_REGRESSION_SQL),
     "score_with_stored_model": (salary.score_with_stored_model, salary.SCORE_WITH_STORED_MODEL_SQL),
     "load_salary_table": (salary.load_salary_table, salary.LOAD_SALARY_TABLE_SQL),
+    "robust_fit_by_group": (salary.robust_fit_by_group, salary.ROBUST_FIT_BY_GROUP_SQL),
     "salary_line_quality_per_file": (salary.salary_line_quality_per_file, salary.SALARY_LINE_QUALITY_PER_FILE_SQL),
     "drop_mentions": (posts.drop_mentions, posts.DROP_MENTIONS_SQL),
     "strip_markup": (posts.strip_markup, posts.STRIP_MARKUP_SQL),
