@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plover.functions.times import month_number
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -53,16 +55,16 @@ def json_text(value: Column, path: str) -> Column:
 def post_time(text: Column) -> Column:
     """Parse 'Mon Jan 01 06:30:25 +0000 2024' to UTC wall time (timestamp_ntz), else null.
 
-    The weekday is dropped (Spark parses no weekday names), the wall time is read as written
-    and its numeric offset is subtracted, so the session time zone plays no part.
+    The parts are rearranged to 'YYYY-MM-DD HH:MM:SS' and cast straight to timestamp_ntz, then
+    the numeric offset is subtracted, so the session time zone plays no part.
     """
-    pattern = r"^[A-Za-z]{3} ([A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2}) (\d{4})$"
-    wall = F.try_to_timestamp(
-        F.concat_ws(" ", F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 5)),
-        F.lit("MMM dd HH:mm:ss yyyy"),
-    ).cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(text, pattern, 2) == "-", -1).otherwise(1)
-    minutes = sign * (
-        F.regexp_extract(text, pattern, 3).cast("int") * 60 + F.regexp_extract(text, pattern, 4).cast("int")
-    )
+    pattern = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2}) (\d{4})\z"
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, pattern, i)
+
+    iso = F.concat_ws(" ", F.concat_ws("-", part(7), month_number(part(1)), part(2)), part(3))
+    wall = iso.try_cast("timestamp_ntz")
+    sign = F.when(part(4) == "-", -1).otherwise(1)
+    minutes = sign * (part(5).cast("int") * 60 + part(6).cast("int"))
     return F.when(text.rlike(pattern), wall - F.make_dt_interval(F.lit(0), F.lit(0), minutes))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plover.functions import messages as M
 from plover.functions.numbers import parse_finite_double, parse_long
+from plover.functions.times import parse_wall_time
 
 ENVELOPE = "message_id string, publish_ts timestamp_ntz, payload binary"
 SERIES_FIELD = "Time Series (1min)"
@@ -100,7 +101,7 @@ def quote_bars(topic: DataFrame) -> DataFrame:
     )
     return entries.select(
         "message_id", "publish_ts", "symbol", "bar_key",
-        F.try_to_timestamp(F.col("bar_key"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("bar_time"),
+        parse_wall_time(F.col("bar_key")).alias("bar_time"),
         parse_finite_double(field("open")).alias("open"),
         parse_finite_double(field("high")).alias("high"),
         parse_finite_double(field("low")).alias("low"),

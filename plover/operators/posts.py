@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plover.functions import text as T
+from plover.functions.times import wall_time
 
 
 def _pick(df: DataFrame, key: str, order: Column, pick) -> DataFrame:
@@ -69,7 +70,7 @@ def search_posts(posts: DataFrame, tag: str, lang: str, since: dt.datetime,
     """Posts with a hashtag, in a language, created at or after ``since``; each post once."""
     rows = posts.select("post_id", "created_at", "ingested_at", "user_id", "lang", "retweeted", "text").where(
         F.col("text").isNotNull() & has_hashtag(F.col("text"), tag)
-        & (F.col("lang") == lang) & (F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+        & (F.col("lang") == lang) & (F.col("created_at") >= wall_time(since.strftime("%Y-%m-%d %H:%M:%S")))
     )
     if no_reposts:
         rows = drop_reposts(rows)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plover.functions import text as T
 from plover.functions.stems import porter_stems
+from plover.functions.times import wall_time
 from plover.operators import posts as P
 from plover.operators.tokens import filter_tokens as filter_token_lists
 from plover.session import input_bytes, partitions_for, scratch_path
@@ -187,8 +188,8 @@ def upsert_landed_posts(spark: SparkSession, tables_dir: str, output: str | None
     out = output or scratch_path(spark, "upsert_landed_posts")
     posts = _posts(spark, tables_dir)
     name = tables.unique_table_name("landed_posts")
-    t1 = F.lit(dt.datetime(2024, 3, 1))
-    t2 = F.lit(dt.datetime(2024, 5, 1))
+    t1 = wall_time("2024-03-01 00:00:00")
+    t2 = wall_time("2024-05-01 00:00:00")
     batches = [
         posts.where(F.col("ingested_at") < t1),
         posts.where((F.col("ingested_at") >= t1) & (F.col("ingested_at") < t2)),

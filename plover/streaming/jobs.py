@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions import text as T
+from plover.functions.times import floor_to_hour, floor_to_minute
 from plover.operators import messages as MSG
 from plover.operators.classification import logistic_predict
 from plover.plans.messages import FIRST_QUOTE_COPIES_SQL, PER_MESSAGE_FIT_SQL, POST_FIELDS_SQL, QUOTE_BARS_SQL
@@ -170,7 +171,7 @@ def stream_sentiment_share_per_hour(spark: SparkSession, tables_dir: str, model_
         rows = _score_relay(batch, model, scored, rejects, batch_id)
         scored.write(rows.select("message_id", "publish_ts", "predicted"), batch_id)
         batch_rows = batch.sparkSession.read.parquet(f"{scored.folder}/batch_id={batch_id}")
-        counts = batch_rows.groupBy(F.date_trunc("hour", "publish_ts").cast("timestamp_ntz").alias("hour_start")).agg(
+        counts = batch_rows.groupBy(floor_to_hour(F.col("publish_ts")).alias("hour_start")).agg(
             F.count(F.lit(1)).alias("messages"), F.count_if(F.col("predicted") == 1).alias("negative"))
         hourly.write(counts, batch_id)
 
@@ -200,7 +201,7 @@ def stream_post_counts_per_minute(spark: SparkSession, tables_dir: str, output:
         parsed.unpersist()
         new = batch.sparkSession.read.parquet(f"{landed.folder}/batch_id={batch_id}").where(F.col("created_at").isNotNull())
         repost = T.starts_as_repost(F.col("text")) | F.coalesce(F.col("retweeted"), F.lit(False))
-        counts = new.groupBy(F.date_trunc("minute", "created_at").cast("timestamp_ntz").alias("window_start"), "lang").agg(
+        counts = new.groupBy(floor_to_minute(F.col("created_at")).alias("window_start"), "lang").agg(
             F.count(F.lit(1)).alias("posts"), F.count_if(repost).alias("reposts"))
         minutes.write(counts, batch_id)
 
@@ -228,7 +229,7 @@ def stream_hashtag_counts_per_hour(spark: SparkSession, tables_dir: str, output:
         landed.write(_first_new_copies(good, "post_id", ["publish_ts", "message_id"], landed, batch_id), batch_id)
         parsed.unpersist()
         new = batch.sparkSession.read.parquet(f"{landed.folder}/batch_id={batch_id}").where(F.col("created_at").isNotNull())
-        tags = new.select(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start"),
+        tags = new.select(floor_to_hour(F.col("created_at")).alias("hour_start"),
                           F.explode(T.hashtags(F.col("text"))).alias("tag"))
         hourly.write(tags.groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("posts")), batch_id)
 
