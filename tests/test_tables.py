@@ -15,45 +15,26 @@ from conftest import table_dir
 from plover.plans import messages, posts, salary, sentiment, storage
 from plover.streaming import jobs as streams
 
-CASES = {
-    "split_fields": (salary.split_fields, salary.SPLIT_FIELDS_SQL),
-    "parse_ints_or_zero": (salary.parse_ints_or_zero, salary.PARSE_INTS_OR_ZERO_SQL),
-    "parse_doubles": (salary.parse_doubles, salary.PARSE_DOUBLES_SQL),
-    "keyed_summary": (salary.keyed_summary, salary.KEYED_SUMMARY_SQL),
-    "format_delimited": (salary.format_delimited, salary.FORMAT_DELIMITED_SQL),
-    "cogroup_by_key": (salary.cogroup_by_key, salary.COGROUP_BY_KEY_SQL),
-    "fit_ols_by_group": (salary.fit_ols_by_group, salary.FIT_OLS_BY_GROUP_SQL),
-    "holdout_regression": (salary.holdout_regression, salary.HOLDOUT_REGRESSION_SQL),
-    "grouped_regression": (salary.grouped_regression, salary.GROUPED_REGRESSION_SQL),
-    "score_with_stored_model": (salary.score_with_stored_model, salary.SCORE_WITH_STORED_MODEL_SQL),
-    "load_salary_table": (salary.load_salary_table, salary.LOAD_SALARY_TABLE_SQL),
-    "robust_fit_by_group": (salary.robust_fit_by_group, salary.ROBUST_FIT_BY_GROUP_SQL),
-    "salary_line_quality_per_file": (salary.salary_line_quality_per_file, salary.SALARY_LINE_QUALITY_PER_FILE_SQL),
-    "drop_mentions": (posts.drop_mentions, posts.DROP_MENTIONS_SQL),
-    "strip_markup": (posts.strip_markup, posts.STRIP_MARKUP_SQL),
-    "track_keywords": (posts.track_keywords, posts.TRACK_KEYWORDS_SQL),
-    "search_posts": (posts.search_posts, posts.SEARCH_POSTS_SQL),
-    "top_hashtags_per_day": (posts.top_hashtags_per_day, posts.TOP_HASHTAGS_PER_DAY_SQL),
-    "user_posts_per_day": (posts.user_posts_per_day, posts.USER_POSTS_PER_DAY_SQL),
-    "upsert_landed_posts": (posts.upsert_landed_posts, posts.UPSERT_LANDED_POSTS_SQL),
-    "label_term_counts": (posts.label_term_counts, posts.LABEL_TERM_COUNTS_SQL),
-    "build_vocabulary": (sentiment.build_vocabulary, sentiment.BUILD_VOCABULARY_SQL),
-    "fit_naive_bayes": (sentiment.fit_naive_bayes, sentiment.FIT_NAIVE_BAYES_SQL),
-    "train_naive_bayes_classifier": (sentiment.train_naive_bayes_classifier, sentiment.TRAIN_NAIVE_BAYES_CLASSIFIER_SQL),
-    "classify_text": (sentiment.classify_text, sentiment.CLASSIFY_TEXT_SQL),
-    "parse_posts": (messages.parse_posts, messages.PARSE_POSTS_SQL),
-    "flatten_series": (messages.flatten_series, messages.FLATTEN_SERIES_SQL),
-    "attach_predictions": (messages.attach_predictions, messages.ATTACH_PREDICTIONS_SQL),
-    "fit_quotes_by_symbol": (messages.fit_quotes_by_symbol, messages.FIT_QUOTES_BY_SYMBOL_SQL),
-    "checked_insert": (storage.checked_insert, storage.CHECKED_INSERT_SQL),
-    "write_lines": (storage.write_lines, storage.WRITE_LINES_SQL),
-    "land_post_messages": (streams.land_post_messages, streams.LAND_POST_MESSAGES_SQL),
-    "stream_relay_posts": (streams.stream_relay_posts, streams.STREAM_RELAY_POSTS_SQL),
-    "stream_post_counts_per_minute": (streams.stream_post_counts_per_minute, streams.STREAM_POST_COUNTS_PER_MINUTE_SQL),
-    "land_quote_bars": (streams.land_quote_bars, streams.LAND_QUOTE_BARS_SQL),
-    "stream_hashtag_counts_per_hour": (streams.stream_hashtag_counts_per_hour, streams.STREAM_HASHTAG_COUNTS_PER_HOUR_SQL),
-    "filter_tokens": (posts.filter_tokens, posts.FILTER_TOKENS_SQL),
-}
+MODULES = (salary, posts, sentiment, messages, storage, streams)
+
+
+def _cases():
+    """Every public NAME_SQL constant that sits beside a job called name."""
+    cases = {}
+    for module in MODULES:
+        for attribute in dir(module):
+            if attribute.endswith("_SQL") and not attribute.startswith("_"):
+                job = getattr(module, attribute[: -len("_SQL")].lower(), None)
+                if callable(job):
+                    cases[job.__name__] = (job, getattr(module, attribute))
+    return cases
+
+
+CASES = _cases()
+
+
+def test_every_statement_has_its_job():
+    assert len(CASES) >= 60
 
 
 def _norm(value):
