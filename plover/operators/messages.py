@@ -29,12 +29,18 @@ def parse_posts(topic: DataFrame) -> DataFrame:
     ``retweeted`` is the JSON boolean (null when missing or not a boolean). Otherwise ok is false
     and both fields are null. The raw payload is kept for the rejects output.
     """
-    obj = M.json_object(M.utf8_text(F.col("payload")))
-    text = M.json_string(obj, "$.text")
-    ok = text.isNotNull()
-    return topic.select(
-        "message_id", "publish_ts", ok.alias("ok"), text.alias("text"),
-        F.when(ok, M.json_boolean(obj, "$.retweeted")).alias("retweeted"), "payload",
+    parsed = topic.select(
+        "message_id", "publish_ts", "payload", M.json_object(M.utf8_text(F.col("payload"))).alias("_obj")
+    )
+    obj = F.col("_obj")
+    fields = parsed.select(
+        "message_id", "publish_ts", "payload", M.json_string(obj, "$.text").alias("text"),
+        M.json_boolean(obj, "$.retweeted").alias("_retweeted"),
+    )
+    ok = F.col("text").isNotNull()
+    return fields.select(
+        "message_id", "publish_ts", ok.alias("ok"), "text",
+        F.when(ok, F.col("_retweeted")).alias("retweeted"), "payload",
     )
 
 
@@ -44,26 +50,30 @@ def readable_posts(topic: DataFrame) -> DataFrame:
     Columns: message_id, publish_ts, payload, post_id, created_at, user_id, user_handle, lang,
     retweeted, text, reason (null for readable messages).
     """
-    text_col = M.utf8_text(F.col("payload"))
-    obj = M.json_object(text_col)
-    post_id = M.json_long(obj, "$.id")
-    text = M.json_string(obj, "$.text")
-    reason = (
-        F.when(text_col.isNull(), "payload is not valid UTF-8")
-        .when(obj.isNull(), "payload is not a JSON object")
-        .when(post_id.isNull(), "no integer id")
-        .when(text.isNull(), "no string text")
-    )
-    return topic.select(
-        "message_id", "publish_ts", "payload",
-        post_id.alias("post_id"),
+    # Decoding, parsing and field extraction each get their own projection, so a payload is
+    # decoded and parsed once.
+    decoded_rows = topic.select("message_id", "publish_ts", "payload", M.utf8_text(F.col("payload")).alias("_text"))
+    parsed = decoded_rows.select("*", M.json_object(F.col("_text")).alias("_obj"))
+    obj = F.col("_obj")
+    fields = parsed.select(
+        "message_id", "publish_ts", "payload", "_text", "_obj",
+        M.json_long(obj, "$.id").alias("post_id"),
         M.post_time(M.json_string(obj, "$.created_at")).alias("created_at"),
         M.json_long(obj, "$.user.id").alias("user_id"),
         M.json_string(obj, "$.user.screen_name").alias("user_handle"),
         M.json_string(obj, "$.lang").alias("lang"),
         M.json_boolean(obj, "$.retweeted").alias("retweeted"),
-        text.alias("text"),
-        reason.alias("reason"),
+        M.json_string(obj, "$.text").alias("text"),
+    )
+    reason = (
+        F.when(F.col("_text").isNull(), "payload is not valid UTF-8")
+        .when(obj.isNull(), "payload is not a JSON object")
+        .when(F.col("post_id").isNull(), "no integer id")
+        .when(F.col("text").isNull(), "no string text")
+    )
+    return fields.select(
+        "message_id", "publish_ts", "payload", "post_id", "created_at", "user_id", "user_handle",
+        "lang", "retweeted", "text", reason.alias("reason"),
     )
 
 
@@ -82,16 +92,22 @@ def quote_bars(topic: DataFrame) -> DataFrame:
     a numeral is null. Payloads that are not UTF-8 JSON objects, and messages without a series,
     give no rows.
     """
-    obj = M.json_object(M.utf8_text(F.col("payload")))
-    series = F.try_variant_get(obj, f'$["{SERIES_FIELD}"]', "map<string, variant>")
-    entries = topic.select(
+    # Each step in its own projection, so a payload is parsed once and its series extracted
+    # once before the explode.
+    parsed = topic.select("message_id", "publish_ts", M.json_object(M.utf8_text(F.col("payload"))).alias("_obj"))
+    parts = parsed.select(
         "message_id", "publish_ts",
-        M.json_string(obj, '$["Meta Data"].symbol').alias("symbol"),
-        F.explode(series).alias("bar_key", "bar"),
+        M.json_string(F.col("_obj"), '$["Meta Data"].symbol').alias("symbol"),
+        F.try_variant_get(F.col("_obj"), f'$["{SERIES_FIELD}"]', "map<string, variant>").alias("_series"),
+    )
+    entries = parts.select("message_id", "publish_ts", "symbol", F.explode("_series").alias("bar_key", "bar"))
+    texts = entries.select(
+        "message_id", "publish_ts", "symbol", "bar_key",
+        *[M.json_text(F.col("bar"), f"$.{name}").alias(f"_{name}") for name in ("open", "high", "low", "close", "volume")],
     )
 
     def field(name: str) -> Column:
-        return M.json_text(F.col("bar"), f"$.{name}")
+        return F.col(f"_{name}")
 
     volume_text = field("volume")
     volume_double = parse_finite_double(volume_text)
@@ -99,7 +115,7 @@ def quote_bars(topic: DataFrame) -> DataFrame:
         parse_long(volume_text),
         F.when(volume_double == F.floor(volume_double), volume_double.try_cast("bigint")),
     )
-    return entries.select(
+    return texts.select(
         "message_id", "publish_ts", "symbol", "bar_key",
         parse_wall_time(F.col("bar_key")).alias("bar_time"),
         parse_finite_double(field("open")).alias("open"),
@@ -112,10 +128,13 @@ def quote_bars(topic: DataFrame) -> DataFrame:
 
 def quote_rejects(topic: DataFrame) -> DataFrame:
     """Quote messages whose payload is not a UTF-8 JSON object, with a reason."""
-    text_col = M.utf8_text(F.col("payload"))
-    obj = M.json_object(text_col)
-    reason = F.when(text_col.isNull(), "payload is not valid UTF-8").when(obj.isNull(), "payload is not a JSON object")
-    return topic.select("message_id", "publish_ts", "payload", reason.alias("reason")).where(F.col("reason").isNotNull())
+    decoded_rows = topic.select("message_id", "publish_ts", "payload", M.utf8_text(F.col("payload")).alias("_text"))
+    parsed = decoded_rows.select("*", M.json_object(F.col("_text")).alias("_obj"))
+    reason = (
+        F.when(F.col("_text").isNull(), "payload is not valid UTF-8")
+        .when(F.col("_obj").isNull(), "payload is not a JSON object")
+    )
+    return parsed.select("message_id", "publish_ts", "payload", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def fit_per_message(bars: DataFrame, fraction: float = 0.2, seed: int = 0) -> DataFrame:
