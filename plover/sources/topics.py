@@ -41,5 +41,6 @@ def pull_messages(topic: DataFrame, n: int = 5) -> DataFrame:
 
 
 def topic_table_pattern(table: str) -> str:
-    """The file-name pattern of a topic stored as one Parquet file per table name."""
-    return f"{table}.parquet"
+    """The file-name pattern of a topic's files in a folder: '<table>.parquet', or further
+    files landed beside it as '<table>-<part>.parquet'."""
+    return f"{table}{{,-*}}.parquet"

@@ -24,8 +24,12 @@ from plover.sources import topics
 from plover.streaming.engine import BatchOutput, run_until_caught_up, unseen
 
 
-def _stream(spark, tables_dir, name, max_files=None):
-    return topics.read_topic_stream(spark, tables_dir, topics.topic_table_pattern(name), max_files)
+# Files taken per micro-batch (None: everything available); lower it to bound batch sizes.
+MAX_FILES_PER_TRIGGER: int | None = None
+
+
+def _stream(spark, tables_dir, name):
+    return topics.read_topic_stream(spark, tables_dir, topics.topic_table_pattern(name), MAX_FILES_PER_TRIGGER)
 
 
 def _run(stream_factory, handle, checkpoint):

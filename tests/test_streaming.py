@@ -98,3 +98,42 @@ def test_read_message_stream_decodes(spark, scratch):
     assert got["bad"] is None and "post 1 #tag" in got["m1"]
     again = jobs.read_message_stream(spark, folder, output=out)  # resumes: nothing new to add
     assert again.count() == 15
+
+
+def _cut_topic(source, folder, name, parts=3):
+    """Copy a topic table into ``parts`` files in arrival order: <name>.parquet, <name>-1..."""
+    table = pq.read_table(source)
+    size = -(-table.num_rows // parts)
+    for k in range(parts):
+        piece = table.slice(k * size, size)
+        pq.write_table(piece, f"{folder}/{name}.parquet" if k == 0 else f"{folder}/{name}-{k}.parquet")
+
+
+def test_stream_jobs_equal_batch_when_cut_into_batches(spark, scratch, monkeypatch):
+    from conftest import table_dir
+    from plover.plans import messages as batch_jobs
+
+    source = table_dir("sf0.001")
+    folder = scratch("cut")
+    os.makedirs(folder)
+    for name in ("quote_messages", "post_messages"):
+        _cut_topic(f"{source}/{name}.parquet", folder, name)
+    monkeypatch.setattr(jobs, "MAX_FILES_PER_TRIGGER", 1)
+
+    fit_out, bars_out, posts_out = scratch("fit"), scratch("bars"), scratch("posts")
+    for _ in range(2):  # the second call resumes from the checkpoints and must add nothing
+        fitted = sorted(tuple(r) for r in jobs.stream_fit_per_message(spark, folder, output=fit_out).collect())
+        bars = sorted(tuple(r) for r in jobs.land_quote_bars(spark, folder, output=bars_out).collect())
+        landed = sorted(tuple(r) for r in jobs.land_post_messages(spark, folder, output=posts_out).collect())
+        expected_fit = sorted(
+            (r["message_id"], r["bar_time"], r["open"], r["predicted_close"])
+            for r in batch_jobs.attach_predictions(spark, source).collect())
+        assert [f[:3] for f in fitted] == [e[:3] for e in expected_fit]
+        assert all(abs(f[3] - e[3]) <= 1e-9 * max(1.0, abs(e[3])) for f, e in zip(fitted, expected_fit))
+        first = MSG.first_copy(spark.read.parquet(f"{source}/quote_messages.parquet"), "message_id", ["publish_ts", "payload"])
+        assert bars == sorted(tuple(r) for r in MSG.quote_bars(first).drop("publish_ts", "bar_key").collect())
+        readable = MSG.readable_posts(spark.read.parquet(f"{source}/post_messages.parquet")).where(F.col("reason").isNull())
+        once = MSG.first_copy(readable, "post_id", ["publish_ts", "message_id"]).select(
+            "post_id", "created_at", "user_id", "user_handle", "lang", "retweeted", "text")
+        assert landed == sorted(tuple(r) for r in once.collect())
+    assert len(os.listdir(f"{fit_out}/predictions")) >= 3
