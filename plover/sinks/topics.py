@@ -22,9 +22,17 @@ def to_messages(rows: DataFrame, payload: Column, run_id: str | None = None) ->
     )
 
 
+# Wall times in payloads keep all six fraction digits, so they read back unchanged.
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def json_payload(columns: dict[str, Column]) -> Column:
     """UTF-8 bytes of a JSON object of the given fields; null values are written as null."""
-    body = F.to_json(F.struct(*[c.alias(k) for k, c in columns.items()]), {"ignoreNullFields": "false"})
+    body = F.to_json(F.struct(*[c.alias(k) for k, c in columns.items()]), JSON_OPTIONS)
     return F.encode(body, "UTF-8")
 
 

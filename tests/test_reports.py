@@ -2,6 +2,7 @@
 and the shape of key plans."""
 
 import collections
+import datetime as dt
 import json
 import re
 
@@ -60,8 +61,10 @@ def test_publish_round_trip(spark, sf):
     published = collections.Counter()
     for r in messages.publish_messages(spark, sf).collect():
         body = json.loads(r["payload_text"])
-        published[(body["id"], body["user_id"], body["lang"], body["retweeted"], body["text"])] += 1
-    expected = collections.Counter((r["post_id"], r["user_id"], r["lang"], r["retweeted"], r["text"]) for r in rows)
+        created = dt.datetime.fromisoformat(body["created_at"]) if body["created_at"] else None
+        published[(body["id"], created, body["user_id"], body["lang"], body["retweeted"], body["text"])] += 1
+    expected = collections.Counter(
+        (r["post_id"], r["created_at"], r["user_id"], r["lang"], r["retweeted"], r["text"]) for r in rows)
     assert published == expected
 
 
