@@ -6,11 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space trimmed from both ends of a field before parsing (CR included).
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-# An optional sign and ASCII digits.
-INTEGER = r"^[+-]?[0-9]+$"
-# An optional sign, digits with an optional fraction, and an optional exponent.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+\z"
 
 
 def trimmed(field: Column) -> Column:
@@ -18,8 +14,9 @@ def trimmed(field: Column) -> Column:
     return F.regexp_replace(field, _EDGE_SPACE, "")
 
 
-# The same shapes with surrounding white space, matched in one pass ('\z' is the very end of
-# the text; '$' would also match before a final line break).
+# An optional sign and ASCII digits; or an optional sign, digits with an optional fraction and
+# an optional exponent. Surrounding white space is matched in the same pass ('\z' is the very
+# end of the text; '$' would also match before a final line break).
 _INTEGER_FIELD = r"^[\s\p{Z}]*([+-]?[0-9]+)[\s\p{Z}]*\z"
 _DECIMAL_FIELD = r"^[\s\p{Z}]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\s\p{Z}]*\z"
 

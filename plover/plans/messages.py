@@ -47,11 +47,6 @@ def publish_messages(spark: SparkSession, tables_dir: str, output: str | None =
     return sent.select(F.get_json_object(text, "$.id").cast("bigint").alias("post_id"), text.alias("payload_text"))
 
 
-def read_message_stream_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The post topic as a batch with its payload decoded (the stream's expected result)."""
-    return MSG.decoded(_topic(spark, tables_dir, "post_messages")).drop("payload")
-
-
 def flatten_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per one-minute bar of every quote message (redeliveries repeat bars)."""
     bars = MSG.quote_bars(_topic(spark, tables_dir, "quote_messages"))
