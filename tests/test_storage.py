@@ -40,9 +40,12 @@ def test_read_csv_quotes_and_extra_fields(spark, scratch):
     with open(f"{folder}/p.csv", "w", newline="") as f:
         # A made-up upload with quoting, a line break in a field, a blank line and extra fields.
         f.write('id,tweet\n1,plain text\n2,"a, ""quoted"" text"\n3,"two\nlines"\n\nno id here\n4,a,b,c\n')
-    rows = [tuple(r) for r in read_csv(spark, folder).collect()]
-    assert rows == [("1", "plain text"), ("2", 'a, "quoted" text'), ("3", "two\nlines"), ("no id here", None),
-                    ("4", "a")]
+    # A made-up upload with CRLF line ends, a quoted CRLF, a blank CRLF line and a lone id.
+    with open(f"{folder}/q.csv", "w", newline="") as f:
+        f.write('id,tweet\r\n5,crlf text\r\n6,"kept\r\nbreak"\r\n\r\n7\r\n')
+    rows = sorted((tuple(r) for r in read_csv(spark, folder).collect()), key=repr)
+    assert rows == sorted([("1", "plain text"), ("2", 'a, "quoted" text'), ("3", "two\nlines"), ("no id here", None),
+                           ("4", "a"), ("5", "crlf text"), ("6", "kept\r\nbreak"), ("7", None)], key=repr)
 
 
 def test_append_overwrite_and_checked_insert(spark, scratch):
