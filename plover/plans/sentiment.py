@@ -8,15 +8,19 @@ held out for validation when its id's seeded hash falls in the first quarter.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover import __version__
 from plover.functions import text as T
 from plover.functions.split import is_held_out, split_hash
 from plover.operators import classification as C
 from plover.operators import posts as P
-from plover.session import materialise, scratch_path
+from plover.session import materialise, scratch_path, shared_dir
 from plover.sinks import tables
 from plover.sources.tables import read_table
 
@@ -161,12 +165,66 @@ def train_text_classifier(spark: SparkSession, tables_dir: str, output: str | No
     )
 
 
+# Settings that change the fitted classifier; part of the stored model's identity.
+CLASSIFIER_SETTINGS = (
+    f"plover-{__version__}-logistic-c1-tol1e-8-holdout{HOLDOUT_FRACTION}-seed{SEED}-drop-mentions"
+)
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification times)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    parts = []
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(sorted(parts + [CLASSIFIER_SETTINGS])).encode()).hexdigest()
+    return digest[:16]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def shared_text_classifier_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the classifier trained on these labelled posts is kept for the scoring jobs.
+
+    The folder is named by a fingerprint of the labelled-post files and the training settings,
+    so any job scoring against the same data finds the same model, and changed data trains a
+    new one.
+    """
+    labelled = f"{tables_dir.rstrip('/')}/labelled_posts.parquet"
+    return f"{shared_dir(spark)}/plover/models/text-classifier-{_fingerprint(spark, labelled)}"
+
+
 def stored_text_classifier(spark: SparkSession, tables_dir: str, model_path: str | None, out: str) -> PipelineModel:
-    """The stored logistic pipeline, trained first when no ``model_path`` is given."""
-    if model_path is None:
-        model_path = f"{out}/model"
-        fit_text_classifier(spark, tables_dir, model_path)
-    return PipelineModel.load(model_path)
+    """The stored logistic pipeline.
+
+    Without ``model_path``, the model kept for these labelled posts is loaded, after training
+    and storing it once if it is not there yet. A marker written after the model marks it
+    complete, so a half-written model is never loaded; a run that finds no marker trains into
+    its own folder.
+    """
+    if model_path is not None:
+        return PipelineModel.load(model_path)
+    shared = shared_text_classifier_path(spark, tables_dir)
+    if _exists(spark, f"{shared}/_COMPLETE"):
+        return PipelineModel.load(f"{shared}/model")
+    attempt = f"{shared}/attempt-{uuid.uuid4().hex[:12]}"
+    model = fit_text_classifier(spark, tables_dir, attempt)
+    if not _exists(spark, f"{shared}/model"):
+        try:
+            model.write().save(f"{shared}/model")
+        except Exception:
+            # Another run published the model first; this run keeps using its own copy.
+            return model
+        spark.createDataFrame([(attempt,)], "trained_by string").write.mode("overwrite").parquet(f"{shared}/_COMPLETE")
+    return model
 
 
 def clean_post_line(value) -> object:
