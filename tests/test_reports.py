@@ -114,3 +114,18 @@ def test_scans_are_pruned(spark, sf):
     plan = _plan(posts.drop_reposts(spark, sf))
     schema = re.search(r"ReadSchema: (\S+)", plan).group(1)
     assert "user_handle" not in schema and "created_at" not in schema
+
+
+def test_hashtag_share_counts_posts_per_tag(spark, sf):
+    got = {r["tag"]: r for r in sentiment.hashtag_negative_share(spark, sf).collect()}
+    expected = dict(duckdb.sql(rf"""
+        SELECT tag, count(*) FROM (
+          SELECT post_id, unnest(list_distinct(list_filter(list_transform(
+                   regexp_split_to_array(lower(text), '[\s\p{{Z}}]+'),
+                   lambda w: regexp_extract(w, '^#([\p{{L}}\p{{N}}_]+)', 1)), lambda t: t <> ''))) AS tag
+          FROM (SELECT *, row_number() OVER (PARTITION BY post_id
+                  ORDER BY ingested_at, text NULLS FIRST, lang NULLS FIRST) AS rn FROM '{sf}/posts.parquet')
+          WHERE rn = 1 AND text IS NOT NULL)
+        GROUP BY tag""").fetchall())
+    assert {t: r["posts"] for t, r in got.items()} == expected
+    assert all(0 <= r["negative"] <= r["posts"] and r["share"] == r["negative"] / r["posts"] for r in got.values())
