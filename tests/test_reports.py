@@ -18,9 +18,9 @@ from plover.plans import messages, posts, salary, sentiment
 from plover.streaming import jobs as streams
 
 
-@pytest.fixture(scope="module")
-def sf():
-    return table_dir("sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sf(request):
+    return table_dir(request.param)
 
 
 def test_quantiles_within_one_percent_of_rank(spark, sf):
