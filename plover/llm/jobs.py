@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.llm.decontamination import find_passages, is_contaminated
+from plover.llm.near_duplicates import near_duplicate_classes
 from plover.llm.packing import pack
 from plover.llm.tokens import tokenizer_text
 from plover.sources.tables import read_table
@@ -28,3 +29,10 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, and whether it is the one to keep."""
+    found = near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))

@@ -121,9 +121,10 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
         if width >> level & 1:
             total = total * _STEPS[1] + power[done : done + count]
             done += 1 << level
-        power = power[: len(power) - (1 << level)] * _STEPS[2] + power[1 << level :]
-        power ^= power >> np.uint64(29)
         level += 1
+        if width >> level:
+            power = power[: -(1 << level - 1)] * _STEPS[2] + power[1 << level - 1 :]
+            power ^= power >> np.uint64(29)
     return mix(total)
 
 
