@@ -5,9 +5,11 @@ and keeps, of each bucket's smallest, the count of leading zeros and a few bits
 bytes a bucket. Bands of registers propose pairs, the share of equal registers (corrected for
 chance) rules out most wrong ones, and full shingle sets confirm the rest.
 
-Texts with equal sets are one class from the start, so copies never meet one another. Classes that
-share a band first meet one pivot a round, which links nearly all of a large family with few
-comparisons. What is left unlinked is compared in full.
+Texts with equal sets are one class from the start, so copies never meet one another. Shingles that
+only one candidate has bound the similarity it can reach, which rules out most candidates without
+any comparison. Classes that share a band first meet one pivot a round, the one with the fewest
+shingles of its own, which links nearly all of a large family. What is left unlinked and could
+still be similar is compared in full.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from plover.session import materialise, scratch_path
 REGISTERS = 256
 BAND = 8
 MANTISSA_BITS = 10
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 1
+_PROBES = 16
+_LENDER = np.uint64(0x2545F4914F6CDD1D)
 #: Up to so many candidate ids travel to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 1 << 20
 
@@ -55,7 +59,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def hyper_minhash(sets: list[np.ndarray], registers: int = REGISTERS) -> np.ndarray:
-    """One row of registers for each set; 0 is an empty bucket."""
+    """One row of registers for each set. An empty bucket borrows a filled one's register, the same in
+    every set, so small sets have full rows too; only an empty set's registers are 0."""
     bits = np.uint64(64 - registers.bit_length() + 1)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
@@ -65,16 +70,24 @@ def hyper_minhash(sets: list[np.ndarray], registers: int = REGISTERS) -> np.ndar
     zeros = int(bits) - exponent + 1
     table = np.zeros(len(sets) * registers, np.uint16)
     table[bucket[smallest]] = (zeros << MANTISSA_BITS) + (np.maximum(fraction - 0.5, 0) * 2 ** (MANTISSA_BITS + 1)).astype(np.int64)
-    return table.reshape(len(sets), registers)
+    rows = table.reshape(len(sets), registers)
+    full = rows.copy()
+    row, place = np.nonzero((rows == 0) & rows.any(1)[:, None])
+    probes = mix(np.arange(registers * _PROBES, dtype=np.uint64) + _LENDER).reshape(registers, _PROBES) % np.uint64(registers)
+    for step in range(_PROBES + registers):
+        if not len(row):
+            break
+        lender = probes[place, step].astype(np.int64) if step < _PROBES else (place + step - _PROBES + 1) % registers
+        full[row, place] = rows[row, lender]
+        left = full[row, place] == 0
+        row, place = row[left], place[left]
+    return full
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Jaccard similarity from pairs of register rows, less the equality expected by chance; and
-    how many buckets it rests on."""
-    used = (a > 0) | (b > 0)
-    count = np.maximum(used.sum(1), 1)
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity from pairs of register rows, less the equality expected by chance."""
     chance = 2.0 ** -MANTISSA_BITS / 3  # equal zeros (1/3 for geometric counts) and equal mantissas
-    return ((a == b) & used).sum(1) / count / (1 - chance) - chance, count
+    return ((a == b).mean(1) - chance) / (1 - chance)
 
 
 def _describe(width: int):
@@ -131,21 +144,32 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 85, shingle_words: in
     rows = materialise(
         map_texts(keyed.join(wanted, "id"), "text", ["id"], "shingles array<bigint>", lambda: _sets(width))
         .select("row.id", "shingles").where("size(shingles) > 0"), scratch_path(spark, "shingle-sets"))
-    registers = heads.join(wanted, "id").select("id", "n_shingles", "registers")
+
+    # A shingle that no other candidate has is in the union of any pair, and never shared.
+    holders = rows.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    own = holders.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    sizes = rows.select("id", F.size("shingles").alias("n")).groupBy("id").agg(F.max("n").alias("n")).join(own, "id", "left").na.fill(0, ["own"])
+    placed = materialise(buckets.join(sizes, "id"), scratch_path(spark, "sized-buckets"))
+    smallest = placed.groupBy("key").agg(F.min("n").alias("least"))
+    reach = F.col("n") - F.col("own")
+    placed = placed.join(smallest, "key").where(100 * reach >= percent * (F.greatest("least", reach) + F.col("own"))).drop("least")
+    crowded = placed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
+    buckets = materialise(placed.join(crowded, "key"), scratch_path(spark, "linkable"))
+    registers = heads.join(buckets.select("id").distinct(), "id").select("id", "n_shingles", "registers")
 
     @F.pandas_udf("double")
-    def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    def likeness(a: pd.Series, b: pd.Series, size: pd.Series) -> pd.Series:
         left, right = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-        value, count = estimated_similarity(left, right)
-        limit = percent / 100
-        return pd.Series(np.where(value >= limit - 5 * np.sqrt(limit * (1 - limit) / count), value, -1.0))
+        value, limit = estimated_similarity(left, right), percent / 100
+        spread = np.sqrt(limit * (1 - limit) / np.minimum(size, REGISTERS))
+        return pd.Series(np.where(value >= limit - 6 * spread, value, -1.0))
 
     def likely(pairs: DataFrame) -> DataFrame:
         """The pairs of ids whose sizes and registers allow a link, with the estimate."""
         left = registers.select(F.col("id").alias("a"), F.col("n_shingles").alias("na"), F.col("registers").alias("ra"))
         right = registers.select(F.col("id").alias("b"), F.col("n_shingles").alias("nb"), F.col("registers").alias("rb"))
         sized = pairs.join(left, "a").join(right, "b").where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-        return sized.select("a", "b", likeness("ra", "rb").alias("estimate")).where("estimate >= 0")
+        return sized.select("a", "b", likeness("ra", "rb", F.least("na", "nb")).alias("estimate")).where("estimate >= 0")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         left = rows.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -160,10 +184,10 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 85, shingle_words: in
         if links is None:
             placed = buckets.withColumn("component", F.col("id"))
         else:
-            placed = buckets.join(connected_components(links).withColumnRenamed("component", "c"), "id", "left").select(
-                "key", "id", F.coalesce("c", "id").alias("component"))
+            placed = buckets.join(connected_components(links).withColumnRenamed("component", "c"), "id", "left").withColumn(
+                "component", F.coalesce("c", "id")).drop("c")
         mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(step))).alias("pivot"))
+                                          F.min_by(F.struct("id", "component"), F.struct("own", F.xxhash64("id", F.lit(step)))).alias("pivot"))
         open_buckets = materialise(placed.join(mixed.where("low < high").select("key", "pivot"), "key"), scratch_path(spark, "open-buckets"))
         if not open_buckets.limit(1).count():
             break
@@ -172,9 +196,11 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 85, shingle_words: in
             best = likely(pairs).groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
             found = confirmed(best)
         else:
-            other = open_buckets.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = open_buckets.select("key", F.col("id").alias("a"), "component").join(other, "key").where("component < other")
-            found = confirmed(likely(pairs.select("a", "b").distinct()))
+            other = open_buckets.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "own")))
+            shared = F.least(reach, F.col("n_b") - F.col("own_b"))
+            pairs = open_buckets.join(other, "key").where("component < component_b").where(
+                100 * shared >= percent * (F.col("n") + F.col("n_b") - shared)).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+            found = confirmed(likely(pairs.distinct()))
         found = materialise(found, scratch_path(spark, "links"))
         links = found if links is None else links.unionByName(found)
     if links is None:
