@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plover.llm.decontamination import find_passages, is_contaminated
 from plover.llm.near_duplicates import near_duplicate_classes
 from plover.llm.packing import pack
+from plover.llm.repeated_passages import remove_repeated_passages
 from plover.llm.tokens import tokenizer_text
 from plover.sources.tables import read_table
 
@@ -36,3 +37,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = near_duplicate_classes(read_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document keeps once passages of earlier documents are cut, and their digest."""
+    cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
