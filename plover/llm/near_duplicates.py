@@ -7,9 +7,9 @@ chance) rules out most wrong ones, and full shingle sets confirm the rest.
 
 Texts with equal sets are one class from the start, so copies never meet one another. Shingles that
 only one candidate has bound the similarity it can reach, which rules out most candidates without
-any comparison. Classes that share a band first meet one pivot a round, the one with the fewest
-shingles of its own, which links nearly all of a large family. What is left unlinked and could
-still be similar is compared in full.
+any comparison. Classes that share a band first meet one pivot, the one with the fewest shingles of its own, which links most of
+a large family. The classes that this leaves apart are compared in full, and each stops being
+compared with a group once it has joined it.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from plover.session import materialise, scratch_path
 REGISTERS = 256
 BAND = 8
 MANTISSA_BITS = 10
-PIVOT_ROUNDS = 1
+#: Members of a bucket that one task compares in full with as many others.
+BLOCK_MEMBERS = 4096
 _PROBES = 16
 _LENDER = np.uint64(0x2545F4914F6CDD1D)
 #: Up to so many candidate ids travel to all tasks; more are joined by a shuffle.
@@ -116,6 +117,29 @@ def _sets(width: int):
     return build
 
 
+def _missing_links(percent: int):
+    """Compares the components of one bucket in full; a few links join all that belong together."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, label = group["id"].to_numpy(), pd.factorize(group["component"])[0]
+        sizes = group["shingles"].map(len).to_numpy()
+        codes, values = pd.factorize(np.concatenate(group["shingles"].to_numpy()))
+        starts = np.cumsum(sizes) - sizes
+        links, present = [], np.zeros(len(values), bool)
+        for i in np.flatnonzero(label != np.bincount(label).argmax()):
+            own = codes[starts[i] : starts[i] + sizes[i]]
+            present[own] = True
+            shared = np.add.reduceat(present[codes], starts, dtype=np.int64)
+            present[own] = False
+            near = 100 * shared >= percent * (sizes + sizes[i] - shared)
+            while len(left := np.flatnonzero(near & (label != label[i]))):
+                links.append((ids[i], ids[left[0]]))
+                label[label == label[left[0]]] = label[i]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return compare
+
+
 def near_duplicate_classes(docs: DataFrame, percent: int = 85, shingle_words: int = 3, id_column: str = "doc_id",
                            text_column: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component`` of every document row.
@@ -179,34 +203,27 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 85, shingle_words: in
             "a", "b", shared.alias("shared"), (F.size("sa") + F.size("sb") - shared).alias("either")
         ).where(100 * F.col("shared") >= percent * F.col("either")).select("a", "b")
 
-    links = None
-    for step in range(PIVOT_ROUNDS + 1):
-        if links is None:
-            placed = buckets.withColumn("component", F.col("id"))
-        else:
-            placed = buckets.join(connected_components(links).withColumnRenamed("component", "c"), "id", "left").withColumn(
-                "component", F.coalesce("c", "id")).drop("c")
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.min_by(F.struct("id", "component"), F.struct("own", F.xxhash64("id", F.lit(step)))).alias("pivot"))
-        open_buckets = materialise(placed.join(mixed.where("low < high").select("key", "pivot"), "key"), scratch_path(spark, "open-buckets"))
-        if not open_buckets.limit(1).count():
-            break
-        if step < PIVOT_ROUNDS:
-            pairs = open_buckets.where("component != pivot.component").select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
-            best = likely(pairs).groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-            found = confirmed(best)
-        else:
-            other = open_buckets.select("key", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "own")))
-            shared = F.least(reach, F.col("n_b") - F.col("own_b"))
-            pairs = open_buckets.join(other, "key").where("component < component_b").where(
-                100 * shared >= percent * (F.col("n") + F.col("n_b") - shared)).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
-            found = confirmed(likely(pairs.distinct()))
-        found = materialise(found, scratch_path(spark, "links"))
-        links = found if links is None else links.unionByName(found)
-    if links is None:
-        merged = members.select(F.col("id").alias("class"), F.col("id").alias("component")).where("false")
-    else:
-        merged = connected_components(links).withColumnRenamed("id", "class")
+    def apart(links: DataFrame | None) -> DataFrame:
+        """Members of the buckets that still hold several components."""
+        placed = buckets.withColumn("component", F.col("id"))
+        if links is not None:
+            joined = connected_components(links).withColumnRenamed("component", "c")
+            placed = buckets.join(joined, "id", "left").withColumn("component", F.coalesce("c", "id")).drop("c")
+        mixed = placed.groupBy("key").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+            F.min_by("id", F.struct("own", F.xxhash64("id"))).alias("pivot")).where("low < high")
+        return placed.join(mixed.select("key", "members", "pivot"), "key")
+
+    pairs = apart(None).where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    found = confirmed(likely(pairs).groupBy("a").agg(F.max_by("b", "estimate").alias("b")))
+    links = materialise(found, scratch_path(spark, "pivot-links"))
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    groups = apart(links).select("key", "id", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).join(rows, "id")
+    rest = groups.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
+        _missing_links(percent), rows.select(F.col("id").alias("a"), F.col("id").alias("b")).schema)
+    links = materialise(links.unionByName(rest.distinct()), scratch_path(spark, "links"))
+    merged = connected_components(links).withColumnRenamed("id", "class")
     own = members.join(merged, "class", "left").groupBy("id").agg(F.min(F.coalesce("component", "class")).alias("component"))
     return signed.select("id", "n_shingles").join(own, "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component"))
