@@ -29,7 +29,12 @@ WINDOW = 13
 #: Bytes of text whose window hashes make one task's share of the comparison.
 SHARE_BYTES = 24 << 20
 _SENT = "slice string, share int, docs binary, counts binary, hashes binary, links binary, text_keys binary"
-_AGAIN = 0xFFFF
+_MOST_SHARES = 0xFFFF - 1
+
+
+def _share_type(shares: int) -> np.dtype:
+    """The smallest integer that numbers all shares; its highest value marks a repeated window."""
+    return np.dtype("<u1" if shares < 0xFF else "<u2")
 
 
 def window_rows(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, window: int, shares: int) -> Iterator[tuple]:
@@ -53,7 +58,7 @@ def window_rows(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, window: int,
     link = np.empty(len(hashes), np.int64)
     link[by_value] = first
     again = link != np.arange(len(hashes))
-    share = (mix(hashes) % np.uint64(shares)).astype("<u2")
+    share = (mix(hashes) % np.uint64(shares)).astype(_share_type(shares))
     name = uuid.uuid4().hex
     sent = np.flatnonzero(~again)
     sent = sent[np.argsort(share[sent], kind="stable")]
@@ -62,7 +67,7 @@ def window_rows(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, window: int,
         if a < b:
             docs, per_doc = np.unique(owner[sent[a:b]], return_counts=True)
             yield name, number, ids[docs].tobytes(), per_doc.astype("<i4").tobytes(), hashes[sent[a:b]].tobytes(), b"", b""
-    share[again] = _AGAIN
+    share[again] = np.iinfo(share.dtype).max
     yield name, -1 - int(name[:4], 16), ids.tobytes(), counts.tobytes(), share.tobytes(), link[again].astype("<i4").tobytes(), keys.tobytes()
 
 
@@ -85,8 +90,9 @@ def mark_share(rows: pd.DataFrame) -> pd.DataFrame:
 def gather_marks(rows: pd.DataFrame) -> pd.DataFrame:
     """The bits of each document of one slice that repeats anything."""
     layout = rows[rows["share"] < 0].iloc[0]
-    share, ids = np.frombuffer(layout["hashes"], "<u2"), np.frombuffer(layout["docs"], "<i8")
-    counts, keys = np.frombuffer(layout["counts"], "<i4"), np.frombuffer(layout["text_keys"], "<i8")
+    ids, keys = np.frombuffer(layout["docs"], "<i8"), np.frombuffer(layout["text_keys"], "<i8")
+    counts = np.frombuffer(layout["counts"], "<i4")
+    share = np.frombuffer(layout["hashes"], "<u1" if len(layout["hashes"]) == counts.sum() else "<u2")
     seen = np.zeros(len(share), bool)
     order = np.argsort(share, kind="stable")
     bounds = np.searchsorted(share[order], np.arange(int(rows["share"].max()) + 2))
@@ -94,7 +100,7 @@ def gather_marks(rows: pd.DataFrame) -> pd.DataFrame:
         if number >= 0:
             places = order[bounds[number] : bounds[number + 1]]
             seen[places] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(places)).astype(bool)
-    again, link = np.flatnonzero(share == _AGAIN), np.frombuffer(layout["links"], "<i4")
+    again, link = np.flatnonzero(share == np.iinfo(share.dtype).max), np.frombuffer(layout["links"], "<i4")
     doc = np.repeat(ids, counts)
     seen[again] = seen[link] | (doc[again] > doc[link])
     pieces = np.split(seen, np.cumsum(counts)[:-1])
@@ -157,7 +163,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: s
     keyed = docs.select(docs[id_column].cast("long").alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shares = min(max(1, -(-size // share_bytes)), _AGAIN - 1)
+    shares = min(max(1, -(-size // share_bytes)), _MOST_SHARES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
