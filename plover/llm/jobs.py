@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.llm.boilerplate import drop_boilerplate, page_text
 from plover.llm.decontamination import find_passages, is_contaminated
+from plover.llm.disclosure import KINDS, find_disclosures
 from plover.llm.near_duplicates import near_duplicate_classes
 from plover.llm.packing import pack
 from plover.llm.repeated_passages import remove_repeated_passages
@@ -43,3 +45,26 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words each document keeps once passages of earlier documents are cut, and their digest."""
     cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of every web page without the lines that much of its host repeats."""
+    pages = read_table(spark, tables_dir, "pages").select(
+        "page_id", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), page_text(F.col("html")).alias("text")
+    ).withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
+    kept = drop_boilerplate(pages, "host")
+    left = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n"))).cast("long")
+    return kept.select("page_id", "host", "n_lines", (F.col("n_lines") - left).alias("n_removed"), "text")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document, and of terms that disclose it."""
+    found = find_disclosures(read_table(spark, tables_dir, "documents"))
+
+    def listed(spans):
+        names = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
