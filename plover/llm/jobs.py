@@ -12,9 +12,11 @@ from plover.llm.boilerplate import drop_boilerplate, page_text
 from plover.llm.decontamination import find_passages, is_contaminated
 from plover.llm.disclosure import KINDS, find_disclosures
 from plover.llm.near_duplicates import near_duplicate_classes
+from plover.llm.neighbours import nearest_neighbours
 from plover.llm.packing import pack
 from plover.llm.repeated_passages import remove_repeated_passages
 from plover.llm.tokens import tokenizer_text
+from plover.llm.toxicity import fit_toxicity, score_toxicity
 from plover.sources.tables import read_table
 
 
@@ -68,3 +70,22 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def is_held_out(doc_id):
+    """Whether a document is kept from learning: a fifth of all, by a checksum of the id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, from labels outside the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"), learn=~is_held_out(F.col("id")))
+    scored = score_toxicity(docs, model, ["doc_id"])
+    return scored.select("row.doc_id", F.coalesce(is_held_out(F.col("row.doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by cosine."""
+    found = nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
