@@ -29,8 +29,8 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "+": "t", "*": "aeiou", "(": "c"}
 SEPARATORS = " .-_*'"
 #: Labelled texts that weights are learnt from, at most; they are picked by a hash of their text.
-TRAINING_TEXTS = 40_000
-PREFIXES = (4, 5, 6, 7)
+TRAINING_TEXTS = 20_000
+PREFIXES = (4, 5, 6)
 _SYMBOLS = 28  # other signs, a to z, letters beyond ASCII
 _LETTER = np.zeros(256, np.int64)
 _LETTER[0x61:0x7B] = np.arange(1, 27)
@@ -168,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     share = min(1.0, training_texts / max(1, marks.count()))
     marks = marks.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where("text IS NOT NULL")
-    known = materialise(texts.join(marks, "id").withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4)).cast("int")), scratch_path(texts.sparkSession, "labelled-texts"))
+    known = materialise(texts.join(F.broadcast(marks), "id").withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4)).cast("int")), scratch_path(texts.sparkSession, "labelled-texts"))
 
     def tally() -> Callable:
         decode = lru_cache(1 << 16)(lambda w: restore(w, letters))
