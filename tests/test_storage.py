@@ -78,3 +78,14 @@ def test_upsert_independent_of_batch_order(spark, scratch):
         results.append(sorted(tuple(r) for r in spark.table(name).drop("_bucket").collect()))
     assert results[0] == results[1]
     assert [(r[0], r[2], r[3]) for r in results[0]] == [(1, "new", None), (2, "b", "en"), (3, "c", "en")]
+
+
+def test_upsert_keeps_rows_when_buckets_change_or_the_table_is_made_anew(spark, scratch):
+    where, name = scratch("merge"), tables.unique_table_name("merge")
+    rows = lambda n, at: spark.createDataFrame([(i, at) for i in range(n)], "id int, at int")
+    upsert_latest(rows(20, 1), name, f"{where}/t", "id", ["at"], f"{where}/w", buckets=2)
+    upsert_latest(rows(20, 2), name, f"{where}/t", "id", ["at"], f"{where}/w", buckets=8)
+    assert sorted((r.id, r["at"]) for r in spark.table(name).collect()) == [(i, 2) for i in range(20)]
+    spark.sql(f"DROP TABLE {name}")
+    upsert_latest(rows(3, 3), name, f"{where}/t", "id", ["at"], f"{where}/w", buckets=4)
+    assert sorted((r.id, r["at"]) for r in spark.table(name).collect()) == [(i, 3 if i < 3 else 2) for i in range(20)]
