@@ -114,19 +114,16 @@ def drop_leading_field(value: Column) -> tuple[Column, Column]:
     return lead, rest
 
 
-# Emoticons: optional hat, eyes, optional nose, mouth; or the same mirrored; or a heart.
-EMOTICON = (
-    r"(?:[<>]?[:;=8][\-o\*']?[\)\]\(\[dDpP/:\}\{@\|\\]"
-    r"|[\)\]\(\[dDpP/:\}\{@\|\\][\-o\*']?[:;=8][<>]?|<3)"
-)
+# Emoticons: eyes, perhaps a dash, and a mouth; a laughing face as a word of its own; a heart.
+EMOTICON = r"(?:[:;=]-?[()DPp/|]|(?<![\p{L}\p{N}])[xX]D(?![\p{L}\p{N}])|<3)"
 # Post tokens, tried in order: URLs, emoticons, hashtags and cashtags, words (with inner
 # apostrophes or hyphens), ellipses, and any other single non-space character.
 POST_TOKEN = (
     r"https?://[^\s\p{Z}]+|" + EMOTICON + r"|[#$][\p{L}\p{N}_]+"
     r"|[\p{L}\p{N}_]+(?:['\-][\p{L}\p{N}_]+)*|\.(?:\.)+|[^\s\p{Z}]"
 )
-# A handle: '@' and up to 15 word characters, not preceded by a word character or '@'.
-HANDLE = r"(?<![\p{L}\p{N}_@#$%&*!])@[A-Za-z0-9_]{1,15}"
+# A handle: '@' with all word characters behind it, unless it stands inside a word, as in an address.
+HANDLE = r"(?<![\p{L}\p{N}_])@[\p{L}\p{N}_]+"
 
 
 def post_tokens(text: Column) -> Column:

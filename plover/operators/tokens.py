@@ -21,7 +21,8 @@ def filter_tokens(rows: DataFrame, key: str, tokens: str, terms: DataFrame, term
     Order and repeats of the remaining tokens are kept. A term list within
     ``INLINE_TERMS_LIMIT`` (checked by counting it) is inlined as a literal set, so the filter
     is one projection with no shuffle; a longer list is anti-joined with the exploded tokens,
-    which are then regrouped per row in their original order.
+    which are then regrouped per row in their original order. Both ways give the same rows: repeated
+    keys stay apart, and a null list stays null.
     """
     distinct_terms = terms.select(F.col(term).alias("_t")).where(F.col("_t").isNotNull()).distinct()
     if distinct_terms.count() <= INLINE_TERMS_LIMIT:
@@ -29,12 +30,11 @@ def filter_tokens(rows: DataFrame, key: str, tokens: str, terms: DataFrame, term
         # An IN list of literals becomes a hash-set lookup in the optimised plan.
         kept = F.filter(F.col(tokens), lambda t: (~t.isin(*listed) if listed else F.lit(True)) & _keep(t))
         return rows.withColumn(tokens, kept)
-    exploded = rows.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
-    survivors = exploded.join(distinct_terms, exploded["_tok"] == distinct_terms["_t"], "left_anti")
-    survivors = survivors.where(_keep(F.col("_tok")))
-    regrouped = survivors.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias(tokens)
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    exploded = numbered.select("_row", F.posexplode(tokens).alias("_pos", "_tok"))
+    survivors = exploded.join(distinct_terms, exploded["_tok"] == distinct_terms["_t"], "left_anti").where(_keep(F.col("_tok")))
+    regrouped = survivors.groupBy("_row").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias("_kept")
     )
-    base = rows.drop(tokens)
-    out = base.join(regrouped, key, "left")
-    return out.withColumn(tokens, F.coalesce(F.col(tokens), F.array().cast("array<string>")))
+    kept = F.when(F.col(tokens).isNotNull(), F.coalesce("_kept", F.array().cast("array<string>")))
+    return numbered.join(regrouped, "_row", "left").withColumn(tokens, kept).drop("_row", "_kept")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def to_messages(rows: DataFrame, payload: Column, run_id: str | None = None) -> DataFrame:
-    """Rows as messages: a message id unique within the output, publish time, payload bytes.
+    """Rows as messages: a message id unique within the output, publish time in UTC, payload bytes.
 
     Ids are the run's id plus Spark's partition-and-position number, which is stable when a
     task is retried on the same input split.
@@ -17,7 +17,7 @@ def to_messages(rows: DataFrame, payload: Column, run_id: str | None = None) ->
     run_id = run_id or uuid.uuid4().hex[:12]
     return rows.select(
         F.format_string("%s-%d", F.lit(run_id), F.monotonically_increasing_id()).alias("message_id"),
-        F.current_timestamp().cast("timestamp_ntz").alias("publish_ts"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")).alias("publish_ts"),
         payload.alias("payload"),
     )
 

@@ -1,8 +1,8 @@
 """Message topics stored as folders of Parquet files in the envelope
 (message_id string, publish_ts timestamp_ntz, payload binary).
 
-A topic is read as a batch, or as a stream that picks up new files as they land. The stream
-source lists the topic folder and keeps to the files whose names match ``pattern``.
+A topic is read as a batch, or as a stream that picks up new files as they land. ``pattern`` names
+the topic's entries in ``folder``: each is a Parquet file, or a folder of part files as Spark writes it.
 """
 
 from __future__ import annotations
@@ -12,23 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from plover.operators.messages import ENVELOPE
 
 
+def _entries(folder: str, pattern: str | None) -> str:
+    return f"{folder.rstrip('/')}/{pattern}" if pattern else folder
+
+
 def read_topic(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """The whole topic as a batch."""
-    reader = spark.read.schema(ENVELOPE)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    return spark.read.schema(ENVELOPE).parquet(_entries(folder, pattern))
 
 
 def read_topic_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as an unbounded stream in its envelope schema."""
     reader = spark.readStream.schema(ENVELOPE)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(_entries(folder, pattern))
 
 
 def pull_messages(topic: DataFrame, n: int = 5) -> DataFrame:

@@ -14,6 +14,7 @@ from plover.operators import messages as MSG
 from plover.streaming import jobs
 from plover.streaming.engine import BatchOutput, run_until_caught_up, unseen
 from plover.sources.topics import read_topic_stream
+from conftest import table_dir
 
 ENV = "message_id string, publish_ts timestamp_ntz, payload binary"
 T0 = dt.datetime(2024, 1, 1, 6, 0)
@@ -137,3 +138,14 @@ def test_stream_jobs_equal_batch_when_cut_into_batches(spark, scratch, monkeypat
             "post_id", "created_at", "user_id", "user_handle", "lang", "retweeted", "text")
         assert landed == sorted(tuple(r) for r in once.collect())
     assert len(os.listdir(f"{fit_out}/predictions")) >= 3
+
+
+def test_topics_stored_as_folders_read_like_single_files(spark, scratch):
+    """Spark writes a topic as a folder of part files; batch and stream readers must see all rows."""
+    from plover.plans import messages
+
+    source, folder = table_dir("sf0.001"), scratch("folder-topics")
+    for name in ("post_messages", "quote_messages"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (messages.parse_posts, messages.flatten_series, jobs.read_message_stream):
+        assert job(spark, folder).count() == job(spark, source).count() > 0

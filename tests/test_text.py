@@ -73,3 +73,19 @@ def test_porter_published_examples():
 def test_post_tokens(spark):
     got = _one(spark, T.post_tokens, "@ann Sooooo HAPPY :D see http://x.y/z #Fun")
     assert got == ["sooo", "happy", ":D", "see", "http://x.y/z", "#fun"]
+
+
+def test_long_handles_go_whole(spark):
+    assert _one(spark, T.post_tokens, "hi @a_handle_of_20_chars! me@mail.example xD ;-)") == [
+        "hi", "!", "me", "@", "mail", ".", "example", "xD", ";-)"]
+
+
+def test_filter_tokens_repeated_keys_and_null_lists(spark, monkeypatch):
+    import plover.operators.tokens as tokens_module
+
+    rows = spark.createDataFrame([(1, ["a", "b"]), (1, ["c"]), (2, None)], "id int, tokens array<string>")
+    terms = spark.createDataFrame([("b",)], "term string")
+    for limit in (10, 0):
+        monkeypatch.setattr(tokens_module, "INLINE_TERMS_LIMIT", limit)
+        got = tokens_module.filter_tokens(rows, "id", "tokens", terms)
+        assert sorted(map(tuple, got.collect()), key=str) == [(1, ["a"]), (1, ["c"]), (2, None)]
