@@ -44,5 +44,6 @@ def map_texts(docs: DataFrame, text_column: str, keep: list[str], fields: str,
             texts = rows.field(keep.index(text_column)) if inside else batch.column(1)
             for row, end in slices(texts, slice_bytes):
                 yield pa.RecordBatch.from_arrays([rows.slice(row, end - row), *compute(texts.slice(row, end - row))], names)
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
