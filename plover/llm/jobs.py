@@ -17,6 +17,7 @@ from plover.llm.packing import pack
 from plover.llm.repeated_passages import remove_repeated_passages
 from plover.llm.tokens import tokenizer_text
 from plover.llm.toxicity import fit_toxicity, score_toxicity
+from plover.session import materialise, scratch_path
 from plover.sources.tables import read_table
 
 
@@ -54,7 +55,8 @@ def pages_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
     pages = read_table(spark, tables_dir, "pages").select(
         "page_id", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), page_text(F.col("html")).alias("text")
     ).withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
-    kept = drop_boilerplate(pages, "host")
+    # Stored once: lines are counted and then filtered, and parsing the pages costs most.
+    kept = drop_boilerplate(materialise(pages, scratch_path(spark, "page-text")), "host")
     left = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n"))).cast("long")
     return kept.select("page_id", "host", "n_lines", (F.col("n_lines") - left).alias("n_removed"), "text")
 
