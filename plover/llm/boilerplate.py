@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plover.session import materialise, scratch_path
+
+#: Up to so many common lines travel to all tasks; more are joined by a shuffle of the pages.
+BROADCAST_LINES = 1 << 20
 _BLOCK_TAGS = "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 
 
@@ -37,8 +41,10 @@ def drop_boilerplate(docs: DataFrame, site_column: str, text_column: str = "text
     filled = F.filter("lines", lambda line: F.trim(line) != "")
     pages = rows.groupBy("site").agg(F.count("*").alias("pages"))
     counts = rows.select("site", F.explode(F.array_distinct(F.transform(filled, name))).alias("line")).groupBy("site", "line").agg(F.count("*").alias("n"))
-    common = counts.where(F.col("n") >= min_pages).join(pages, "site").where(F.col("n") > ratio * F.col("pages")).groupBy("site").agg(
-        F.collect_list("line").alias("common"))
+    frequent = counts.where(F.col("n") >= min_pages).join(pages, "site").where(F.col("n") > ratio * F.col("pages"))
+    common = materialise(frequent.groupBy("site").agg(F.collect_list("line").alias("common")), scratch_path(docs.sparkSession, "common-lines"))
+    if (common.agg(F.sum(F.size("common"))).first()[0] or 0) <= BROADCAST_LINES:
+        common = F.broadcast(common)
     kept = F.filter("lines", lambda line: (F.trim(line) == "") | ~F.array_contains("common", name(line)))
     cleaned = F.when(F.col("common").isNull(), F.col("row")[text_column]).otherwise(F.array_join(kept, "\n"))
     joined = rows.join(common, "site", "left").select("row", cleaned.alias("cleaned"))
