@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plover.operators.messages import first_copy
+
 
 class BatchOutput:
     """A folder of per-batch Parquet outputs (``<folder>/batch_id=N``) read as one table."""
@@ -31,28 +33,21 @@ class BatchOutput:
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """All batches written so far (or only those before batch ``before``), without batch_id."""
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All batches written so far, each row with its ``batch_id``."""
         if not self._exists(spark):
             if self.schema is None:
                 raise ValueError(f"no batch has been written to {self.folder}")
-            return spark.createDataFrame([], self.schema)
-        rows = spark.read.option("basePath", self.folder).parquet(self.folder)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        return rows.drop("batch_id")
-
+            return spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0))
+        return spark.read.option("basePath", self.folder).parquet(self.folder)
 
-def unseen(batch: DataFrame, key: str, output: BatchOutput, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` whose key no earlier batch wrote to ``output``.
+    def first_copies(self, spark: SparkSession, key: str, order: list[str]) -> DataFrame:
+        """One row per key over all batches, the first by ``order``, with the ``batch_id`` that wrote it.
 
-    Earlier batches only, so a replay of this batch does not see its own first attempt.
-    """
-    spark = batch.sparkSession
-    if output.schema is None and not output._exists(spark):
-        return batch
-    seen = output.read(spark, before=batch_id).select(F.col(key).alias("_seen"))
-    return batch.join(seen, batch[key] == seen["_seen"], "left_anti")
+        A batch writes its own first copies without looking at earlier ones, so its cost doesn't
+        grow with the output, and a copy that arrives late can still turn out to be the first.
+        """
+        return first_copy(self.read(spark), key, [*order, "batch_id"])
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None],

@@ -8,6 +8,8 @@ resumes from its checkpoint and adds only what arrived since.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,11 @@ from plover.functions.times import floor_to_hour, floor_to_minute
 from plover.operators import messages as MSG
 from plover.operators.classification import logistic_predict
 from plover.plans.messages import FIRST_QUOTE_COPIES_SQL, PER_MESSAGE_FIT_SQL, POST_FIELDS_SQL, QUOTE_BARS_SQL
-from plover.session import scratch_path
+from plover.session import materialise, scratch_path
 from plover.sinks import tables
 from plover.sinks.topics import text_payload
 from plover.sources import topics
-from plover.streaming.engine import BatchOutput, run_until_caught_up, unseen
+from plover.streaming.engine import BatchOutput, run_until_caught_up
 
 
 # Files taken per micro-batch (None: everything available); lower it to bound batch sizes.
@@ -37,9 +39,9 @@ def _run(stream_factory, handle, checkpoint):
     run_until_caught_up(stream_factory(), handle, checkpoint)
 
 
-def _first_new_copies(batch: DataFrame, key: str, order: list[str], out: BatchOutput, batch_id: int) -> DataFrame:
-    """One row per key of this batch (first by ``order``) that no earlier batch wrote."""
-    return unseen(MSG.first_copy(batch, key, order), key, out, batch_id)
+def _store(report: DataFrame, folder: str) -> DataFrame:
+    """Write a final report as a new version under ``folder`` and read it back."""
+    return materialise(report, f"{folder}/version-{uuid.uuid4().hex[:12]}")
 
 
 # --- topic to table ------------------------------------------------------------------------
@@ -75,10 +77,10 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str, output: str | No
     kept = BatchOutput(f"{out}/messages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept.write(_first_new_copies(batch, "message_id", ["publish_ts", "payload"], kept, batch_id), batch_id)
+        kept.write(MSG.first_copy(batch, "message_id", ["publish_ts", "payload"]), batch_id)
 
     _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
-    return kept.read(spark)
+    return kept.first_copies(spark, "message_id", ["publish_ts", "payload"]).drop("batch_id")
 
 
 def land_post_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -92,34 +94,37 @@ def land_post_messages(spark: SparkSession, tables_dir: str, output: str | None
         parsed = MSG.readable_posts(batch).persist()
         rejects.write(parsed.where(F.col("reason").isNotNull()).select("message_id", "publish_ts", "payload", "reason"), batch_id)
         good = parsed.where(F.col("reason").isNull()).select("message_id", "publish_ts", *columns)
-        landed.write(_first_new_copies(good, "post_id", ["publish_ts", "message_id"], landed, batch_id), batch_id)
+        landed.write(MSG.first_copy(good, "post_id", ["publish_ts", "message_id"]), batch_id)
         parsed.unpersist()
 
     _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
-    return landed.read(spark).select(*columns)
+    return landed.first_copies(spark, "post_id", ["publish_ts", "message_id"]).select(*columns)
 
 
 def stream_relay_posts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Relay the text of original posts to a text topic, each message once.
 
     Kept: readable JSON posts with a string text, retweeted not true and no 'RT @' in the
-    text. Unreadable messages go to ``<output>/rejects``. The relay topic is ``<output>/relay``;
-    returns message_id and text of the relayed messages.
+    text. Unreadable messages go to ``<output>/rejects``. The relay topic is ``relay_messages`` in
+    the folder ``<output>/relay``, where ``stream_classify`` can read it; a message redelivered in a
+    later batch is redelivered there too. Returns message_id and text, each message once.
     """
     out = output or scratch_path(spark, "stream_relay_posts")
-    relayed, rejects = BatchOutput(f"{out}/relay"), BatchOutput(f"{out}/rejects")
+    rejects, relay = BatchOutput(f"{out}/rejects"), f"{out}/relay"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = MSG.parse_posts(batch).persist()
         rejects.write(parsed.where(~F.col("ok")).select("message_id", "publish_ts", "payload"), batch_id)
         originals = parsed.where(F.col("ok") & T.not_true(F.col("retweeted")) & ~T.is_repost_text(F.col("text")))
-        new = _first_new_copies(originals.select("message_id", "publish_ts", "text"), "message_id",
-                                ["publish_ts", "text"], relayed, batch_id)
-        relayed.write(new.select("message_id", "publish_ts", text_payload(F.col("text")).alias("payload")), batch_id)
+        once = MSG.first_copy(originals.select("message_id", "publish_ts", "text"), "message_id", ["publish_ts", "text"])
+        once.select("message_id", "publish_ts", text_payload(F.col("text")).alias("payload")).write.mode(
+            "overwrite").parquet(f"{relay}/relay_messages-{batch_id}.parquet")
         parsed.unpersist()
 
     _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
-    return relayed.read(spark).select("message_id", F.col("payload").cast("string").alias("text"))
+    relayed = topics.read_topic(spark, relay, topics.topic_table_pattern("relay_messages"))
+    return MSG.first_copy(relayed, "message_id", ["publish_ts", "payload"]).select(
+        "message_id", F.col("payload").cast("string").alias("text"))
 
 
 # --- scoring streams -----------------------------------------------------------------------
@@ -131,14 +136,16 @@ def _classifier(spark, tables_dir, model_path, out) -> PipelineModel:
     return stored_text_classifier(spark, tables_dir, model_path, out)
 
 
-def _score_relay(batch: DataFrame, model: PipelineModel, seen: BatchOutput, rejects: BatchOutput,
-                 batch_id: int) -> DataFrame:
+def _score_relay(batch: DataFrame, model: PipelineModel, scored: BatchOutput, rejects: BatchOutput,
+                 batch_id: int) -> None:
+    """Write the batch's undecodable messages, and one scored row for each other message id."""
     decoded = MSG.decoded(batch).persist()
     rejects.write(decoded.where(F.col("payload_text").isNull()).select("message_id", "publish_ts", "payload"), batch_id)
-    valid = decoded.where(F.col("payload_text").isNotNull()).select("message_id", "publish_ts", "payload_text")
-    new = _first_new_copies(valid, "message_id", ["publish_ts", "payload_text"], seen, batch_id)
-    scored = logistic_predict(model, new.withColumn("text", F.col("payload_text")))
-    return scored.select("message_id", "publish_ts", F.col("payload_text").alias("tweet"), "predicted")
+    valid = decoded.where(F.col("payload_text").isNotNull()).select("message_id", "publish_ts", F.col("payload_text").alias("tweet"))
+    once = MSG.first_copy(valid, "message_id", ["publish_ts", "tweet"])
+    rows = logistic_predict(model, once.withColumn("text", F.col("tweet")))
+    scored.write(rows.select("message_id", "publish_ts", "tweet", "predicted"), batch_id)
+    decoded.unpersist()
 
 
 def stream_classify(spark: SparkSession, tables_dir: str, model_path: str | None = None,
@@ -150,136 +157,126 @@ def stream_classify(spark: SparkSession, tables_dir: str, model_path: str | None
     scored, rejects = BatchOutput(f"{out}/sentiment"), BatchOutput(f"{out}/rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _score_relay(batch, model, scored, rejects, batch_id)
-        scored.write(rows.select("message_id", "publish_ts", "tweet",
-                                 F.col("predicted").cast("string").alias("sentiment")), batch_id)
+        _score_relay(batch, model, scored, rejects, batch_id)
 
     _run(lambda: _stream(spark, tables_dir, "relay_messages"), handle, f"{out}/checkpoint")
-    return scored.read(spark).select("message_id", "tweet", "sentiment")
+    return scored.first_copies(spark, "message_id", ["publish_ts", "tweet"]).select(
+        "message_id", "tweet", F.col("predicted").cast("string").alias("sentiment"))
 
 
 def stream_sentiment_share_per_hour(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                                     output: str | None = None) -> DataFrame:
     """Share of relayed messages classified negative per hour of (first) publish time.
 
-    Each batch writes its scored messages and its own hourly counts; the hourly table sums
-    the per-batch counts, so no message is counted twice and a late message still lands in its
-    hour.
+    Each batch writes its scored messages. The hourly table, stored under ``<output>/hourly``, counts
+    each message once, in the hour of its earliest copy, however late that copy arrives.
     """
     out = output or scratch_path(spark, "stream_sentiment_share_per_hour")
     model = _classifier(spark, tables_dir, model_path, out)
-    scored, rejects, hourly = (BatchOutput(f"{out}/scored"), BatchOutput(f"{out}/rejects"),
-                               BatchOutput(f"{out}/hourly_counts"))
+    scored, rejects = BatchOutput(f"{out}/scored"), BatchOutput(f"{out}/rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _score_relay(batch, model, scored, rejects, batch_id)
-        scored.write(rows.select("message_id", "publish_ts", "predicted"), batch_id)
-        batch_rows = batch.sparkSession.read.parquet(f"{scored.folder}/batch_id={batch_id}")
-        counts = batch_rows.groupBy(floor_to_hour(F.col("publish_ts")).alias("hour_start")).agg(
-            F.count(F.lit(1)).alias("messages"), F.count_if(F.col("predicted") == 1).alias("negative"))
-        hourly.write(counts, batch_id)
+        _score_relay(batch, model, scored, rejects, batch_id)
 
     _run(lambda: _stream(spark, tables_dir, "relay_messages"), handle, f"{out}/checkpoint")
-    return hourly.read(spark).groupBy("hour_start").agg(
-        F.sum("messages").alias("messages"), F.sum("negative").alias("negative")
-    ).withColumn("negative_share", F.col("negative") / F.col("messages"))
+    hourly = scored.first_copies(spark, "message_id", ["publish_ts", "tweet"]).groupBy(
+        floor_to_hour(F.col("publish_ts")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("predicted") == 1).alias("negative"))
+    return _store(hourly.withColumn("negative_share", F.col("negative") / F.col("messages")), f"{out}/hourly")
 
 
 def stream_post_counts_per_minute(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Distinct readable posts and reposts per minute of creation and language.
 
-    Each batch lands its new posts (as ``land_post_messages``) and writes its own per-minute
-    counts; the result sums them, so late messages are never dropped and nothing is counted
-    twice. Posts without a parseable creation time are left out.
+    Each batch lands its posts as ``land_post_messages`` does. The table of counts, stored under
+    ``<output>/minutes``, covers all of them, so late messages are never dropped and no post is
+    counted twice. Posts without a parseable creation time are left out.
     """
     out = output or scratch_path(spark, "stream_post_counts_per_minute")
-    landed, rejects, minutes = (BatchOutput(f"{out}/posts"), BatchOutput(f"{out}/rejects"),
-                                BatchOutput(f"{out}/minute_counts"))
+    landed, rejects = BatchOutput(f"{out}/posts"), BatchOutput(f"{out}/rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = MSG.readable_posts(batch).persist()
         rejects.write(parsed.where(F.col("reason").isNotNull()).select("message_id", "publish_ts", "payload", "reason"), batch_id)
         good = parsed.where(F.col("reason").isNull()).select("message_id", "publish_ts", "post_id", "created_at",
                                                               "lang", "retweeted", "text")
-        landed.write(_first_new_copies(good, "post_id", ["publish_ts", "message_id"], landed, batch_id), batch_id)
+        landed.write(MSG.first_copy(good, "post_id", ["publish_ts", "message_id"]), batch_id)
         parsed.unpersist()
-        new = batch.sparkSession.read.parquet(f"{landed.folder}/batch_id={batch_id}").where(F.col("created_at").isNotNull())
-        repost = T.starts_as_repost(F.col("text")) | F.coalesce(F.col("retweeted"), F.lit(False))
-        counts = new.groupBy(floor_to_minute(F.col("created_at")).alias("window_start"), "lang").agg(
-            F.count(F.lit(1)).alias("posts"), F.count_if(repost).alias("reposts"))
-        minutes.write(counts, batch_id)
 
     _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
-    return minutes.read(spark).groupBy("window_start", "lang").agg(
-        F.sum("posts").alias("posts"), F.sum("reposts").alias("reposts"))
+    posts = landed.first_copies(spark, "post_id", ["publish_ts", "message_id"]).where("created_at IS NOT NULL")
+    repost = T.starts_as_repost(F.col("text")) | F.coalesce(F.col("retweeted"), F.lit(False))
+    counts = posts.groupBy(floor_to_minute(F.col("created_at")).alias("window_start"), "lang").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(repost).alias("reposts"))
+    return _store(counts, f"{out}/minutes")
 
 
 def stream_hashtag_counts_per_hour(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Distinct posts per hashtag and hour of creation from the post topic, late messages
     included: the streaming form of the daily hashtag report.
 
-    Each batch lands its new posts (once per post id, as ``land_post_messages``) and writes
-    its own (hour, tag) counts; the result sums them, so a post is counted once however late
-    it arrives. Posts without a parseable creation time are left out.
+    Each batch lands its posts as ``land_post_messages`` does. The table of counts, stored under
+    ``<output>/hourly``, covers all of them, so a post is counted once however late it arrives. Posts without a parseable creation time are left out.
     """
     out = output or scratch_path(spark, "stream_hashtag_counts_per_hour")
-    landed, rejects, hourly = (BatchOutput(f"{out}/posts"), BatchOutput(f"{out}/rejects"),
-                               BatchOutput(f"{out}/hourly_tag_counts"))
+    landed, rejects = BatchOutput(f"{out}/posts"), BatchOutput(f"{out}/rejects")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = MSG.readable_posts(batch).persist()
         rejects.write(parsed.where(F.col("reason").isNotNull()).select("message_id", "publish_ts", "payload", "reason"), batch_id)
         good = parsed.where(F.col("reason").isNull()).select("message_id", "publish_ts", "post_id", "created_at", "text")
-        landed.write(_first_new_copies(good, "post_id", ["publish_ts", "message_id"], landed, batch_id), batch_id)
+        landed.write(MSG.first_copy(good, "post_id", ["publish_ts", "message_id"]), batch_id)
         parsed.unpersist()
-        new = batch.sparkSession.read.parquet(f"{landed.folder}/batch_id={batch_id}").where(F.col("created_at").isNotNull())
-        tags = new.select(floor_to_hour(F.col("created_at")).alias("hour_start"),
-                          F.explode(T.hashtags(F.col("text"))).alias("tag"))
-        hourly.write(tags.groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("posts")), batch_id)
 
     _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
-    return hourly.read(spark).groupBy("hour_start", "tag").agg(F.sum("posts").alias("posts"))
+    posts = landed.first_copies(spark, "post_id", ["publish_ts", "message_id"]).where("created_at IS NOT NULL")
+    tags = posts.select(floor_to_hour(F.col("created_at")).alias("hour_start"), F.explode(T.hashtags(F.col("text"))).alias("tag"))
+    return _store(tags.groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("posts")), f"{out}/hourly")
 
 
 # --- quote streams -------------------------------------------------------------------------
 
 
-def _new_quote_messages(batch, seen: BatchOutput, rejects: BatchOutput, batch_id: int) -> DataFrame:
+def _quote_copies(batch: DataFrame, copies: BatchOutput, rejects: BatchOutput, batch_id: int) -> DataFrame:
+    """Store the batch's unreadable messages and its first copy of each message; returns the copies."""
     rejects.write(MSG.quote_rejects(batch), batch_id)
-    return _first_new_copies(batch, "message_id", ["publish_ts", "payload"], seen, batch_id)
+    copies.write(MSG.first_copy(batch, "message_id", ["publish_ts", "payload"]), batch_id)
+    return batch.sparkSession.read.parquet(f"{copies.folder}/batch_id={batch_id}")
+
+
+def _of_first_copies(rows: BatchOutput, copies: BatchOutput, spark: SparkSession) -> DataFrame:
+    """The rows made from the earliest copy of each message over all batches."""
+    first = copies.first_copies(spark, "message_id", ["publish_ts", "payload"]).select("message_id", "batch_id")
+    return rows.read(spark).join(first, ["message_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def land_quote_bars(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Flatten each quote message (once per message id) into typed one-minute bar rows."""
     out = output or scratch_path(spark, "land_quote_bars")
-    ids, rejects, bars = BatchOutput(f"{out}/messages"), BatchOutput(f"{out}/rejects"), BatchOutput(f"{out}/bars")
+    copies, rejects, bars = BatchOutput(f"{out}/messages"), BatchOutput(f"{out}/rejects"), BatchOutput(f"{out}/bars")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_quote_messages(batch, ids, rejects, batch_id).persist()
-        ids.write(new.select("message_id", "publish_ts"), batch_id)
-        bars.write(MSG.quote_bars(new).drop("publish_ts", "bar_key"), batch_id)
-        new.unpersist()
+        once = _quote_copies(batch, copies, rejects, batch_id)
+        bars.write(MSG.quote_bars(once).drop("publish_ts", "bar_key"), batch_id)
 
     _run(lambda: _stream(spark, tables_dir, "quote_messages"), handle, f"{out}/checkpoint")
-    return bars.read(spark)
+    return _of_first_copies(bars, copies, spark)
 
 
 def stream_fit_per_message(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """For each quote message (once per id), fit close on open over 80% of its usable bars and
-    predict the held-out bars; a message never spans batches, so no state is kept."""
+    predict the held-out bars; a message never spans batches, so each batch fits its own."""
     out = output or scratch_path(spark, "stream_fit_per_message")
-    ids, rejects, predictions = (BatchOutput(f"{out}/messages"), BatchOutput(f"{out}/rejects"),
+    copies, rejects, predictions = (BatchOutput(f"{out}/messages"), BatchOutput(f"{out}/rejects"),
                                  BatchOutput(f"{out}/predictions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_quote_messages(batch, ids, rejects, batch_id).persist()
-        ids.write(new.select("message_id", "publish_ts"), batch_id)
-        fitted = MSG.fit_per_message(MSG.quote_bars(new))
+        once = _quote_copies(batch, copies, rejects, batch_id)
+        fitted = MSG.fit_per_message(MSG.quote_bars(once))
         predictions.write(fitted.select("message_id", "bar_time", "open", "predicted_close"), batch_id)
-        new.unpersist()
 
     _run(lambda: _stream(spark, tables_dir, "quote_messages"), handle, f"{out}/checkpoint")
-    return predictions.read(spark)
+    return _of_first_copies(predictions, copies, spark)
 
 
 # --- DuckDB statements of the final results over the whole topics --------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plover.operators import messages as MSG
 from plover.streaming import jobs
-from plover.streaming.engine import BatchOutput, run_until_caught_up, unseen
+from plover.streaming.engine import BatchOutput, run_until_caught_up
 from plover.sources.topics import read_topic_stream
 from conftest import table_dir
 
@@ -62,12 +62,11 @@ def test_land_post_messages_equals_batch_over_cuts(spark, scratch):
         parsed = MSG.readable_posts(batch)
         rejects.write(parsed.where(F.col("reason").isNotNull()).select("message_id", "reason"), batch_id)
         good = parsed.where(F.col("reason").isNull()).select("message_id", "publish_ts", "post_id", "text")
-        landed.write(unseen(MSG.first_copy(good, "post_id", ["publish_ts", "message_id"]), "post_id", landed, batch_id),
-                     batch_id)
+        landed.write(MSG.first_copy(good, "post_id", ["publish_ts", "message_id"]), batch_id)
 
     for _ in range(2):
         run_until_caught_up(read_topic_stream(spark, folder, "post_messages-*.parquet", 1), handle, f"{out}/cp")
-    got = sorted((r["post_id"], r["message_id"]) for r in landed.read(spark).collect())
+    got = sorted((r["post_id"], r["message_id"]) for r in landed.first_copies(spark, "post_id", ["publish_ts", "message_id"]).collect())
     batch = MSG.first_copy(MSG.readable_posts(spark.createDataFrame(rows, ENV)).where(F.col("reason").isNull()),
                            "post_id", ["publish_ts", "message_id"])
     assert got == sorted((r["post_id"], r["message_id"]) for r in batch.collect())
@@ -149,3 +148,34 @@ def test_topics_stored_as_folders_read_like_single_files(spark, scratch):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     for job in (messages.parse_posts, messages.flatten_series, jobs.read_message_stream):
         assert job(spark, folder).count() == job(spark, source).count() > 0
+
+
+def test_a_late_first_copy_gives_the_one_batch_result(spark, scratch, monkeypatch):
+    """Made-up posts and bars whose earlier copy, with another content, arrives in the second batch."""
+    def series(close):
+        bars = {f"2024-01-01 10:{m:02d}:00": {"open": str(m), "close": str(close * m), "volume": "1"} for m in range(20)}
+        return json.dumps({"Meta Data": {"symbol": "AB"}, "Time Series (1min)": bars}).encode()
+
+    late, early = T0 + dt.timedelta(hours=2), T0
+    cut, whole = scratch("two-batches"), scratch("one-batch")
+    for name, copies in {
+        "post_messages": [("m", late, _post(1, "later #b")), ("m", early, _post(1, "earlier #a"))],
+        "quote_messages": [("q", late, series(3)), ("q", early, series(2))],
+    }.items():
+        _write_topic(spark, cut, name, [[row] for row in copies])
+        os.makedirs(whole, exist_ok=True)
+        _write_file(copies, f"{whole}/{name}.parquet")
+    monkeypatch.setattr(jobs, "MAX_FILES_PER_TRIGGER", 1)
+    for job in (jobs.stream_dedup_messages, jobs.land_post_messages, jobs.stream_relay_posts, jobs.stream_post_counts_per_minute,
+                jobs.stream_hashtag_counts_per_hour, jobs.land_quote_bars, jobs.stream_fit_per_message):
+        rows = sorted(map(tuple, job(spark, cut).collect()), key=str)
+        assert rows and rows == sorted(map(tuple, job(spark, whole).collect()), key=str), job.__name__
+    assert [r["text"] for r in jobs.land_post_messages(spark, cut).collect()] == ["earlier #a"]
+
+
+def test_the_classifier_reads_the_relay_topic(spark, scratch):
+    out = scratch("relayed")
+    relayed = jobs.stream_relay_posts(spark, table_dir("sf0.001"), output=out)
+    os.symlink(f"{table_dir('sf0.001')}/labelled_posts.parquet", f"{out}/relay/labelled_posts.parquet")
+    scored = jobs.stream_classify(spark, f"{out}/relay")
+    assert sorted((r["message_id"], r["tweet"]) for r in scored.collect()) == sorted(map(tuple, relayed.collect()))
