@@ -40,19 +40,26 @@ def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.split_fields(lines).select("line_id", "fields")
 
 
-def parse_ints_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three-field lines as three integers, all zero when any field is not an integer."""
-    return records.parse_ints_or_zero(_lines(spark, tables_dir)).rows
+def _quarantined(spark: SparkSession, parsed: records.Parsed, output: str | None, label: str) -> DataFrame:
+    """The parsed rows, after writing the rejected lines with their reasons to ``<output>/rejects``."""
+    parsed.rejects.write.mode("errorifexists").parquet(f"{_out(spark, output, label)}/rejects")
+    return parsed.rows
 
 
-def parse_ints_or_zero_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines without exactly three fields, with the reason."""
-    return records.parse_ints_or_zero(_lines(spark, tables_dir)).rejects
+def parse_ints_or_zero(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Three-field lines as three integers, all zero when any field is not an integer.
+
+    Lines without exactly three fields go to ``<output>/rejects`` with the reason.
+    """
+    return _quarantined(spark, records.parse_ints_or_zero(_lines(spark, tables_dir)), output, "parse_ints_or_zero")
 
 
-def parse_doubles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines (header line skipped) whose first two fields are finite numbers, as doubles."""
-    return records.parse_doubles(_lines(spark, tables_dir)).rows
+def parse_doubles(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Data lines (header line skipped) whose first two fields are finite numbers, as doubles.
+
+    All other data lines go to ``<output>/rejects`` with the reason.
+    """
+    return _quarantined(spark, records.parse_doubles(_lines(spark, tables_dir)), output, "parse_doubles")
 
 
 def project_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:

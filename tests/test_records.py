@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from conftest import table_dir
 from plover.functions.numbers import plain_decimal
 from plover.operators import keyed, records
+from plover.plans import salary
 
 # Made-up upload lines for the test: a header, good lines, a fraction, junk and short lines.
 LINES = ["k,v,t", "1,100,1", "1,201,2", "2,50,3", "2.5,70,4", "3,80,x", "1,2", ""]
@@ -73,3 +75,14 @@ def test_format_delimited(spark):
     summary = spark.createDataFrame([(1, 150.5, 2), (0, 0.0, 3)], "k bigint, m double, c bigint")
     got = sorted(r["line"] for r in keyed.format_delimited(summary, "k", "m", "c").collect())
     assert got == ["0,0.0,3", "1,150.5,2"]
+
+
+def test_parsing_jobs_quarantine_every_line_they_leave_out(spark, scratch):
+    lines = spark.read.parquet(f"{table_dir('sf0.001')}/salary_lines.parquet")
+    for job, read in ((salary.parse_ints_or_zero, lines), (salary.parse_doubles, lines.where("line_no != 0"))):
+        out = scratch(job.__name__)
+        rows = job(spark, table_dir("sf0.001"), output=out)
+        rejects = spark.read.parquet(f"{out}/rejects")
+        assert rejects.where("reason IS NULL").count() == 0 < rejects.count()
+        kept = rows.select("line_id").unionByName(rejects.select("line_id"))
+        assert sorted(r[0] for r in kept.collect()) == sorted(r[0] for r in read.select("line_id").collect())
