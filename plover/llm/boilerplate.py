@@ -25,12 +25,12 @@ def page_text(html: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, "<[^>]*>", ""), r"\s*\n\s*", "\n"), F.lit("\n "))
 
 
-def drop_boilerplate(docs: DataFrame, site_column: str, text_column: str = "text", ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site_column: str, text_column: str = "text", ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """All rows and columns, without the lines found on more than ``ratio`` of their site's pages.
 
-    Lines compare without white space at their ends; blank lines always stay. A line on fewer than
-    ``min_pages`` pages stays too, so small sites aren't emptied. A page counts once for a line it
-    repeats. Rows with a null site form one site. Null texts stay null, and a page of boilerplate
+    Lines compare without white space at their ends; blank lines always stay. The ratio holds for sites
+    of every size; only a line on fewer than ``min_pages`` pages stays too, as one or two pages don't
+    show that a site repeats it. A page counts once for a line it repeats. Rows with a null site form one site. Null texts stay null, and a page of boilerplate
     only becomes empty.
     """
     def name(line: Column) -> Column:

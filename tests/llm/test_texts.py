@@ -62,10 +62,10 @@ def test_chat_reads_back(spark):
 
 
 def test_boilerplate_lines_go(spark):
-    docs = [(i, "big", f"menu \nown {i}\n\nown {i}") for i in range(30)] + [(i, "small", "menu\nown") for i in range(40, 45)] + [(50, None, "menu"), (51, "big", None), (52, "big", "menu")]
+    docs = [(i, "big", f"menu \nown {i}\n\nown {i}") for i in range(30)] + [(i, "small", f"menu\nown {i}\npair {i // 2}") for i in range(40, 45)] + [(50, None, "menu"), (51, "big", None), (52, "big", "menu")]
     df = spark.createDataFrame([(*d, "x") for d in docs], "n long, site string, text string, common string")
     got = {r.n: r.text for r in drop_boilerplate(df, "site").collect()}
-    assert got == {i: f"own {i}\n\nown {i}" for i in range(30)} | {i: "menu\nown" for i in range(40, 45)} | {50: "menu", 51: None, 52: ""}
+    assert got == {i: f"own {i}\n\nown {i}" for i in range(30)} | {i: f"own {i}\npair {i // 2}" for i in range(40, 45)} | {50: "menu", 51: None, 52: ""}
     assert drop_boilerplate(df, "site").columns == df.columns
 
 
