@@ -12,7 +12,7 @@ from plover.llm.chat import byte_tokenizer, escape, format_turns, read_turns, un
 from plover.llm.disclosure import KINDS, find_disclosures, luhn, personal_spans, redact
 from plover.llm.neighbours import nearest_neighbours
 from plover.llm.tokens import tokenizer_text
-from plover.llm.toxicity import drop_toxic, fit_toxicity, restore, score_toxicity
+from plover.llm.toxicity import PREFIXES, TRAINING_TEXTS, drop_toxic, fit_toxicity, restore, score_toxicity
 
 
 def plain_spans(text):
@@ -84,6 +84,10 @@ def test_disguised_insults_are_found(spark):
     assert sorted(r.doc_id for r in drop_toxic(odd, model).collect()) == [2, 3, 4, 5]
 
 
+def test_rare_words_have_enough_training_texts():
+    assert TRAINING_TEXTS >= 40_000 and max(PREFIXES) >= 7
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16)).round(3)
