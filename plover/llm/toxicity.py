@@ -3,7 +3,8 @@
 A disguised word is read as a noisy channel's output. Each character stands in a lattice of what may
 have been meant: itself, letters that it resembles, or nothing (a separator, or one letter drawn
 out). A Viterbi search picks the reading that a character model, counted over the whole corpus,
-finds most likely. Plain words have a single path and are left alone.
+finds most likely. Plain words have a single path and are left alone. A doubled letter may be right, so
+such a word counts both as written and as read.
 
 The restored words, and their beginnings (for inflected forms), carry weights learnt from labels:
 how much more often they occur in toxic texts. A text's score comes from its two heaviest words.
@@ -11,6 +12,7 @@ how much more often they occur in toxic texts. A text's score comes from its two
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -40,7 +42,8 @@ _SIGN = np.zeros(256, bool)
 _SIGN[[ord(c) for c in {*LOOKALIKES, *SEPARATORS} - {" "}]] = True
 _EDGE = np.zeros(256, bool)
 _EDGE[[ord(c) for c in ".,;:?!\"'()[]"]] = True
-_LONGEST = 64
+_REMEMBERED = 64
+_PARTS = re.compile(rf"[\s{re.escape(SEPARATORS)}]+")
 
 
 class Model(NamedTuple):
@@ -55,20 +58,43 @@ class Model(NamedTuple):
 def restore(word: str, letters: np.ndarray) -> str:
     """The likeliest plain reading of a disguised word."""
     code = lambda c: ord(c) - 96 if "a" <= c <= "z" else 27 if ord(c) > 127 else 0
-    states = {(0, 0): (0.0, "")}
+    states = {(0, 0): (0.0, None)}  # a reading is a chain of (readings before, letter), so long ones cost no copies
     for i, sign in enumerate(word):
         readings = [*LOOKALIKES.get(sign, ""), *([sign] if sign.isalpha() else [])]
         drop = -0.1 if sign in SEPARATORS else -1.0 if i and sign == word[i - 1] else -8.0 if not sign.isalpha() else None
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in states.items():
-            steps = [((b, code(c)), score + letters[a, b, code(c)], text + c) for c in readings]
+            steps = [((b, code(c)), score + letters[a, b, code(c)], (text, c)) for c in readings]
             if drop is not None:
                 steps.append(((a, b), score + drop - 3.0 * (not sign in SEPARATORS and bool(readings) and sign != word[i - 1]), text))
             for state, total, reading in steps:
                 if state not in after or total > after[state][0]:
                     after[state] = (total, reading)
         states = after
-    return max((score + letters[a, b, 0], text) for (a, b), (score, text) in states.items())[1]
+    _, text = max(((score + letters[a, b, 0], text) for (a, b), (score, text) in states.items()), key=lambda found: found[0])
+    found = []
+    while text:
+        text, letter = text
+        found.append(letter)
+    return "".join(reversed(found))
+
+
+def decoder(letters: np.ndarray) -> Callable[[str], str]:
+    """All readings of a disguised word or run of letters, parted by spaces; those of short ones are remembered.
+
+    Separators may stand inside a word or between two. So their longer parts are read on their own
+    too, and letters written apart are also read from each letter on: ``y o u i d i o t`` holds ``idiot``.
+    """
+    def read(word: str) -> str:
+        whole, parts = restore(word, letters), _PARTS.split(word)
+        if len(parts) == 1:
+            return whole
+        if max(map(len, parts)) == 1:
+            return " ".join([whole, *(whole[i : i + PREFIXES[-1]] for i in range(1, len(whole) - PREFIXES[0] + 1))])
+        return " ".join([whole, *(restore(part, letters) for part in parts if len(part) >= PREFIXES[0])])
+
+    short = lru_cache(1 << 16)(read)
+    return lambda word: short(word) if len(word) <= _REMEMBERED else read(word)
 
 
 def count_letters(docs: DataFrame, text_column: str = "text") -> np.ndarray:
@@ -95,34 +121,37 @@ def restored_words(texts: pa.Array, decode: Callable[[str], str]) -> tuple[Words
     words = find_words(texts, SPACED, fold_case=True)
     starts, ends, data = words.starts.copy(), words.ends.copy(), words.data
     owner = words.text_of_word()
-    disguise = np.zeros(len(data) + 1, np.int64)
+    disguise, doubled = np.zeros((2, len(data) + 1), np.int64)
     if len(data) > 2:
         letter = _LETTER[data] > 0
         odd = np.zeros(len(data), bool)
         odd[1:-1] = _SIGN[data[1:-1]] & (letter[:-2] | letter[2:])
         odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
         np.cumsum(odd, out=disguise[1:])
+        np.cumsum(letter[1:] & (data[1:] < 0x80) & (data[1:] == data[:-1]), out=doubled[2:])
     plain_ends = ends.copy()
     for _ in range(3):  # punctuation around a word is no part of it
         plain_ends -= (plain_ends > starts + 1) & _EDGE[data[plain_ends - 1]]
         starts += (plain_ends > starts + 1) & _EDGE[data[starts]]
-    flagged = (disguise[plain_ends] > disguise[starts]) & (ends - starts <= _LONGEST)
+    flagged = disguise[plain_ends] > disguise[starts]
+    twice = ~flagged & (doubled[plain_ends] > doubled[np.minimum(starts + 1, plain_ends)])
     single = (plain_ends - starts == 1) & (_LETTER[data[starts]] + _SIGN[data[starts]] > 0)
     same = np.concatenate([[False], single[1:] & single[:-1] & (owner[1:] == owner[:-1])]) if len(single) else single
-    found, texts_of = [], []
     heads = np.flatnonzero(single & ~same)
     tails = np.flatnonzero(single & ~np.append(same[1:], False))
-    for a, b in zip(heads.tolist(), tails.tolist(), strict=True):
-        if 3 <= b - a < _LONGEST:  # letters written apart
-            found.append(data[starts[a] : plain_ends[b]].tobytes().decode("utf-8", "replace"))
-            texts_of.append(owner[a])
-    for i in np.flatnonzero(flagged).tolist():
-        found.append(data[starts[i] : plain_ends[i]].tobytes().decode("utf-8", "replace"))
-        texts_of.append(owner[i])
-    again = find_words(pa.array([decode(w) for w in found], pa.string()), SPACED)
+    apart = tails - heads >= 2  # letters written apart
+    heads, tails = heads[apart], tails[apart]
+    odd_words = np.flatnonzero(flagged | twice)
+    _, some, which = np.unique(hash_words(words._replace(starts=starts[odd_words], ends=plain_ends[odd_words])), return_index=True, return_inverse=True)
+    firsts, lasts = np.concatenate([odd_words[some], heads]), np.concatenate([odd_words[some], tails])
+    again = find_words(pa.array([decode(data[a:b].tobytes().decode("utf-8", "replace")) for a, b in zip(starts[firsts].tolist(), plain_ends[lasts].tolist(), strict=True)],
+                                pa.string()), SPACED)
+    which = np.concatenate([which, len(some) + np.arange(len(heads))])
+    counts = np.diff(again.first)[which]
+    place = np.arange(counts.sum()) + np.repeat(again.first[which] - np.cumsum(counts) + counts, counts)
     keep = ~flagged
-    return (words._replace(starts=starts[keep], ends=plain_ends[keep]), owner[keep], again,
-            np.array(texts_of, np.int64)[again.text_of_word()] if found else np.zeros(0, np.int64))
+    return (words._replace(starts=starts[keep], ends=plain_ends[keep]), owner[keep],
+            again._replace(starts=again.starts[place], ends=again.ends[place]), np.repeat(np.concatenate([owner[odd_words], owner[heads]]), counts))
 
 
 def word_features(texts: pa.Array, decode: Callable[[str], str]) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     known = materialise(texts.join(F.broadcast(marks), "id").withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4)).cast("int")), scratch_path(texts.sparkSession, "labelled-texts"))
 
     def tally() -> Callable:
-        decode = lru_cache(1 << 16)(lambda w: restore(w, letters))
+        decode = decoder(letters)
 
         def count(texts: pa.Array) -> list[pa.Array]:
             owner, found = word_features(texts, decode)
@@ -206,7 +235,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
 
 
 def _weigher(model: Model) -> Callable[[pa.Array], list[pa.Array]]:
-    decode = lru_cache(1 << 16)(lambda w: restore(w, model.letters))
+    decode = decoder(model.letters)
     return lambda texts: [pa.array(c) for c in heaviest(texts, decode, model.features, model.weights).T.copy()]
 
 

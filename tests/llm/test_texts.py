@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from plover.llm.boilerplate import drop_boilerplate
@@ -12,7 +13,7 @@ from plover.llm.chat import byte_tokenizer, escape, format_turns, read_turns, un
 from plover.llm.disclosure import KINDS, find_disclosures, luhn, personal_spans, redact
 from plover.llm.neighbours import nearest_neighbours
 from plover.llm.tokens import tokenizer_text
-from plover.llm.toxicity import PREFIXES, TRAINING_TEXTS, drop_toxic, fit_toxicity, restore, score_toxicity
+from plover.llm.toxicity import PREFIXES, TRAINING_TEXTS, decoder, drop_toxic, fit_toxicity, restore, restored_words, score_toxicity
 
 
 def plain_spans(text):
@@ -82,6 +83,11 @@ def test_disguised_insults_are_found(spark):
     got = {r["row"]["doc_id"]: r["score"] for r in score_toxicity(odd, model, ["doc_id"]).collect()}
     assert got[1] > 0.5 and max(got[i] for i in (2, 3, 4, 5)) < 0.5
     assert sorted(r.doc_id for r in drop_toxic(odd, model).collect()) == [2, 3, 4, 5]
+    hidden = ["y o u i d i o t a n d l o s e r", "walk a s t u p i d l o s e r", "iddiot river stuppid", f"i{'d' * 90}iot st{'u' * 70}pid", "you-idiot green.stupid",
+              "r i v e r " * 20 + "i d i o t l o s e r " + "s t o n e " * 20]
+    rows = spark.createDataFrame([*enumerate(hidden), (10, "r i v e r s t o n e"), (11, "letter green-paper pilot " + "walk-" * 40)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_toxic(rows, model).collect()) == [10, 11]
+    assert restored_words(pa.array(["you o a f"]), decoder(model.letters))[2].data.tobytes() == b"oaf"
 
 
 def test_rare_words_have_enough_training_texts():
