@@ -28,7 +28,9 @@ from plover.llm.words import SPACED, find_words, hash_runs, hash_words, mix, run
 from plover.session import materialise, scratch_path
 
 REGISTERS = 256
-BAND = 8
+#: Share of pairs exactly at the similarity limit that may have no band in common.
+BAND_LOSS = 1e-5
+WIDEST_BAND = 8
 MANTISSA_BITS = 10
 #: Members of a bucket that one task compares in full with as many others.
 BLOCK_MEMBERS = 4096
@@ -91,17 +93,36 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(1) - chance) / (1 - chance)
 
 
-def _describe(width: int):
+def band_loss(percent: int, band: int) -> float:
+    """Expected share of pairs at a similarity of ``percent`` that have no band of ``band`` registers in common."""
+    return (1 - (percent / 100) ** band) ** (REGISTERS // band)
+
+
+def band_width(percent: int) -> int:
+    """The most registers a band can have with a loss of ``BAND_LOSS`` at most: 7 at 85 percent, 6 at 80, 3 at 60.
+
+    Below 5 percent even single registers lose more.
+    """
+    return next((band for band in range(WIDEST_BAND, 1, -1) if band_loss(percent, band) <= BAND_LOSS), 1)
+
+
+def band_keys(rows: np.ndarray, band: int) -> np.ndarray:
+    """One key for each band of each row of registers; 0 for empty sets."""
+    count = REGISTERS // band
+    parts = rows[:, : count * band].reshape(len(rows), count, band).astype(np.uint64)
+    keys = np.arange(count, dtype=np.uint64) << np.uint64(16)
+    for i in range(band):
+        keys = mix(keys + parts[:, :, i])
+    return np.where(rows.any(1)[:, None], keys, np.uint64(0)).view(np.int64)
+
+
+def _describe(width: int, band: int):
     def describe(texts: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(texts, width)
         rows = hyper_minhash(sets)
         names = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-        bands = []
-        for i in range(0, REGISTERS, BAND):
-            part = np.ascontiguousarray(rows[:, i : i + BAND]).view("<u8")
-            key = mix(mix(part[:, 0] + np.uint64(i)) + part[:, 1])
-            bands.append(np.where(rows[:, i : i + BAND].any(1), key, np.uint64(0)).astype(np.int64))
-        keys = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * len(bands)), pa.array(np.stack(bands, 1).ravel()))
+        bands = band_keys(rows, band)
+        keys = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands.shape[1]), pa.array(bands.ravel()))
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()),
                 pa.array([r.tobytes() for r in rows], pa.binary()), keys]
 
@@ -148,13 +169,16 @@ def near_duplicate_classes(docs: DataFrame, percent: int = 85, shingle_words: in
     sets; ``component`` is the smallest id reachable over links. Words are runs without white space,
     A to Z lowered. Null, empty and blank texts have no shingles and no links. Rows that share an id
     count as one document. A null id is its own, null, component; other columns are ignored.
+
+    Pairs are proposed by bands of registers as wide as ``percent`` allows: about one in 100,000 lone
+    pairs right at the limit is missed, and fewer above it.
     """
     spark = docs.sparkSession
-    width = shingle_words
+    width, band = shingle_words, band_width(percent)
     keyed = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     signed = materialise(
         map_texts(keyed, "text", ["id"], "n_shingles bigint, set_name binary, registers binary, bands array<bigint>",
-                  lambda: _describe(width)).select("row.id", "n_shingles", "set_name", "registers", "bands"),
+                  lambda: _describe(width, band)).select("row.id", "n_shingles", "set_name", "registers", "bands"),
         scratch_path(spark, "signatures"))
     classes = signed.where("set_name IS NOT NULL AND id IS NOT NULL").groupBy("set_name").agg(F.min("id").alias("class"))
     members = materialise(signed.select("id", "set_name").join(classes, "set_name"), scratch_path(spark, "set-classes"))

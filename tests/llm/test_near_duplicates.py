@@ -8,7 +8,7 @@ import re
 import pytest
 
 from plover.llm.components import connected_components
-from plover.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from plover.llm.near_duplicates import BAND_LOSS, band_loss, band_width, drop_near_duplicates, near_duplicate_classes
 
 
 def shingles(text, width):
@@ -66,6 +66,16 @@ def test_groups_match_direct_comparison(spark, percent, width):
         assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, c in want if i == c]
 
 
+def test_lone_pairs_at_the_limit_are_found(spark):
+    """Made-up pairs that share just over 60 or 80 percent of their words, and nothing with other pairs."""
+    assert all(band_loss(p, band_width(p)) <= BAND_LOSS for p in range(5, 101))
+    for percent, own in ((60, 100), (80, 44)):
+        text = lambda pair, side: " ".join([*(f"p{pair}w{i}" for i in range(400 - own)), *(f"p{pair}s{side}w{i}" for i in range(own))])
+        docs = spark.createDataFrame([(2 * pair + side, text(pair, side)) for pair in range(60) for side in (0, 1)], "doc_id long, text string")
+        got = {r.id: r.component for r in near_duplicate_classes(docs, percent, 1).collect()}
+        assert got == {i: i - i % 2 for i in range(120)}
+
+
 def test_empty_table_null_and_repeated_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f"), (3, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
