@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from plover.llm.boilerplate import drop_boilerplate, page_text
 from plover.llm.decontamination import find_passages, is_contaminated
 from plover.llm.disclosure import KINDS, find_disclosures
+from plover.llm.fill_in_middle import fill_in_middle, restore_texts
+from plover.llm.licenses import find_licenses
 from plover.llm.near_duplicates import near_duplicate_classes
 from plover.llm.neighbours import nearest_neighbours
 from plover.llm.packing import pack
@@ -91,3 +93,28 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by cosine."""
     found = nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text read back from it."""
+    examples = fill_in_middle(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    back = restore_texts(examples, ["row.doc_id", "n_lines", "form", "prefix_chars", "middle_chars", "output_sha256"])
+    return back.select("row.doc_id", F.col("row.n_lines").alias("n"), "row.form", "row.prefix_chars", "row.middle_chars", "row.output_sha256",
+                       F.col("text_sha256").alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names, and where the phrases that are always reported stand."""
+    found = find_licenses(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    places = F.col("phrases")
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    always = F.transform(places, lambda p: p["label"])
+    return found.select(
+        "row.doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(F.transform(places, lambda p: p["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(places, lambda p: p["start"])).cast("long").alias("last_word"),
+        listed(always).alias("base_labels"), listed(F.concat(always, F.transform("licenses", lambda k: k["label"]))).alias("labels"),
+        F.col("confidence").alias("score"))
