@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from plover.llm.rows import slices
+
 TOKENIZER_DIR = "TOKENIZER_DIR"
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
@@ -32,15 +34,21 @@ def spliced(ids: np.ndarray, first: np.ndarray, codes: np.ndarray) -> tuple[np.n
     return ids[places], begins
 
 
+def _lots(words: pa.Array, size: int = 8192) -> Iterator[list[str]]:
+    for start in range(0, len(words), size):
+        yield words.slice(start, size).to_pylist()
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space and never joins words across it.
 
-    Each distinct word of a batch is encoded once. Words of Latin letters, perhaps with one full
+    Each distinct word is encoded once and kept in a table for later texts. Beyond ``table_words`` words
+    the table starts anew, so it stays small however long a task runs. Words of Latin letters, perhaps with one full
     stop or comma behind, go straight to the tokenizer's merge model; all others take its whole
     chain. Both give the ids that encoding the text in one piece gives.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False):
+    def __init__(self, definition: str, special_as_text: bool = False, table_words: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -50,6 +58,8 @@ class WordTokenizer:
         self._merges = Tokenizer.from_str(json.dumps(parts))
         self._marks = {m: self._whole.encode(m, add_special_tokens=False).ids for m in ".,"}
         alphabet = self._byte_letters()
+        self._table_words = table_words
+        self._forget()
         self._letters = {c: "".join(alphabet[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
 
     @staticmethod
@@ -67,12 +77,15 @@ class WordTokenizer:
         counts = np.zeros(len(words) + 1, np.int64)
         ids, first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         if len(distinct.dictionary):
-            letters = "\n".join(distinct.dictionary.to_pylist()).translate(self._letters).split("\n")
-            encoded = self._merges.encode(letters, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, np.uint32)
-            first = np.searchsorted(np.array(encoded.word_ids), np.arange(len(letters) + 1))
-        others = [e.ids for e in self._whole.encode_batch(
-            words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)]
+            # The library keeps over a hundred bytes for each token of a call, so words go in small lots.
+            runs, sizes = [], []
+            for lot in _lots(distinct.dictionary):
+                letters = "\n".join(lot).translate(self._letters).split("\n")
+                encoded = self._merges.encode(letters, is_pretokenized=True, add_special_tokens=False)
+                runs.append(np.array(encoded.ids, np.uint32))
+                sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(letters)))
+            ids, first = np.concatenate(runs), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        others = [e.ids for lot in _lots(words.filter(pc.invert(plain))) for e in self._whole.encode_batch(lot, add_special_tokens=False)]
         # A table of runs: the stems, the two marks, then the other words.
         tail = [self._marks["."], self._marks[","], *others]
         tail_first = np.cumsum([0, *map(len, tail)]) + len(ids)
@@ -93,20 +106,33 @@ class WordTokenizer:
         counts = begins[at]
         return ids, counts
 
-    def encode(self, texts: pa.Array, slice_words: int = 1_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def _forget(self) -> None:
+        self._words, self._ids, self._first = pa.array([], pa.large_string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the distinct ``words`` stand in the table, after adding those it lacks."""
+        if len(self._words) > self._table_words:
+            self._forget()
+        places = pc.index_in(words, value_set=self._words)
+        new = words.filter(pc.is_null(places))
+        places = places.fill_null(0).to_numpy().astype(np.int64)
+        if len(new):
+            ids, first = self._word_ids(new)
+            places[pc.is_in(words, value_set=new).to_numpy(zero_copy_only=False)] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._first = np.concatenate([self._first, first[1:] + len(self._ids)])
+            self._ids = np.concatenate([self._ids, ids])
+        return places
+
+    def encode(self, texts: pa.Array, slice_bytes: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Yield (first row, end row, ids, offsets): the ids of those rows and where each row begins.
 
-        Null texts have no ids. Rows are cut into slices of about ``slice_words`` words, so memory
-        stays bounded.
+        Null texts have no ids. Rows are taken in slices of about ``slice_bytes``, so memory stays bounded.
         """
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-        words = split.flatten().dictionary_encode()
-        ids, first = self._word_ids(words.dictionary)
-        codes = words.indices.to_numpy()
-        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        row = 0
-        while row < len(texts):
-            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + slice_words, "right")) - 1)
-            run, begins = spliced(ids, first, codes[bounds[row] : bounds[end]])
-            yield row, end, run, begins[bounds[row : end + 1] - bounds[row]]
-            row = end
+        for row, end in slices(texts, slice_bytes):
+            split = pc.ascii_split_whitespace(texts.slice(row, end - row).cast(pa.large_string()).fill_null(""))
+            words = split.flatten().dictionary_encode()
+            codes = self._places(words.dictionary)[words.indices.to_numpy()]
+            ids, begins = spliced(self._ids, self._first, codes)
+            lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+            yield row, end, ids, begins[np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)]
