@@ -18,18 +18,17 @@ from plover.llm.toxicity import drop_toxic, fit_toxicity
 from plover.session import materialise, scratch_path
 from plover.sources.tables import read_table
 
-#: Text sent to a Python worker at once by the stages that hand whole rows on, which keeps executors small.
-#: Packing encodes each distinct word of a batch once, so larger batches save it time.
-ROW_BATCH, TOKEN_BATCH = "8m", "64m"
+#: Text sent to a Python worker at once. Small batches keep executors small.
+BATCH_SETTING, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
-def _send_batches_of(spark: SparkSession, size: str) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+def _send_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(BATCH_SETTING, BATCH)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier learnt from the labels doesn't call toxic."""
-    _send_batches_of(spark, ROW_BATCH)
+    _send_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, tables_dir, "labels")))
 
 
@@ -40,19 +39,19 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    _send_batches_of(spark, ROW_BATCH)
+    _send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark items."""
-    _send_batches_of(spark, ROW_BATCH)
+    _send_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces of the remaining documents, placed in training sequences."""
-    _send_batches_of(spark, TOKEN_BATCH)
+    _send_small_batches(spark)
     return pack(docs, tokenizer_text("word_bpe_49k.json"), end_id=2)
 
 
@@ -67,7 +66,10 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table; returns the packed pieces."""
-    docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, tables_dir), scratch_path(spark, f"stage-{name}"))
+    docs, before = read_table(spark, tables_dir, "documents"), spark.conf.get(BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = materialise(stage(spark, docs, tables_dir), scratch_path(spark, f"stage-{name}"))
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
