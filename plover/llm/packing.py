@@ -86,7 +86,7 @@ def pack(docs: DataFrame, definition: str, end_id: int, capacity: int = 4096, id
 
         for batch in batches:
             for row, end, ids, offsets in tokenizer.encode(batch.column(1)):
-                ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
+                ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 offsets = offsets + np.arange(len(offsets))
                 lengths = np.diff(offsets)
                 keys = batch.column(0).slice(row, end - row)
