@@ -19,7 +19,7 @@ from plover.session import materialise, scratch_path
 from plover.sources.tables import read_table
 
 #: Text sent to a Python worker at once. Small batches keep executors small.
-BATCH_SETTING, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+BATCH_SETTING, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def _send_small_batches(spark: SparkSession) -> None:
