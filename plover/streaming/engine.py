@@ -11,6 +11,22 @@ from pyspark.sql.types import StructType
 from plover.operators.messages import first_copy
 
 
+#: Keeps the state of a stream on disk beside the executor, so that it may outgrow memory.
+STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` unless an earlier attempt has already finished; readers keep the files they have seen."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+
+
 class BatchOutput:
     """A folder of per-batch Parquet outputs (``<folder>/batch_id=N``) read as one table."""
 
@@ -28,10 +44,7 @@ class BatchOutput:
         df.write.mode("overwrite").parquet(self._path(batch_id))
 
     def _exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return path_exists(spark, self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All batches written so far, each row with its ``batch_id``."""
@@ -56,10 +69,16 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
 
     Restarting with the same ``checkpoint`` resumes after the last committed batch.
     """
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_SETTING)
+    spark.conf.set(STATE_SETTING, DISK_STATE)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_SETTING, before)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

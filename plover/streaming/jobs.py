@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions import text as T
+from plover.functions.messages import json_object, json_string, utf8_text
 from plover.functions.times import floor_to_hour, floor_to_minute
 from plover.operators import messages as MSG
 from plover.operators.classification import logistic_predict
+from plover.operators.posts import match_phrases
 from plover.plans.messages import FIRST_QUOTE_COPIES_SQL, PER_MESSAGE_FIT_SQL, POST_FIELDS_SQL, QUOTE_BARS_SQL
 from plover.session import materialise, scratch_path
 from plover.sinks import tables
 from plover.sinks.topics import text_payload
 from plover.sources import topics
-from plover.streaming.engine import BatchOutput, run_until_caught_up
+from plover.streaming.engine import BatchOutput, run_until_caught_up, write_once
 
 
 # Files taken per micro-batch (None: everything available); lower it to bound batch sizes.
@@ -101,28 +103,39 @@ def land_post_messages(spark: SparkSession, tables_dir: str, output: str | None
     return landed.first_copies(spark, "post_id", ["publish_ts", "message_id"]).select(*columns)
 
 
+def _relay(stream: DataFrame, keep, out: str) -> None:
+    """Publish the text of every readable, original post for which ``keep`` holds, each message and text once.
+
+    The stream remembers what it has sent, so a copy that arrives in a later batch adds nothing to the
+    relay topic. Unreadable messages go to ``<out>/rejects``.
+    """
+    parsed = MSG.parse_posts(stream)
+    original = T.not_true(F.col("retweeted")) & ~T.is_repost_text(F.col("text"))
+    rows = parsed.where(~F.col("ok") | (original & keep)).select(
+        "message_id", "publish_ts", "ok", "text", F.when(~F.col("ok"), F.col("payload")).alias("payload"))
+    rejects = BatchOutput(f"{out}/rejects")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rejects.write(batch.where("NOT ok").select("message_id", "publish_ts", "payload"), batch_id)
+        sent = batch.where("ok").select("message_id", "publish_ts", text_payload(F.col("text")).alias("payload"))
+        write_once(sent, f"{out}/relay/relay_messages-{batch_id}.parquet")
+        batch.unpersist()
+
+    run_until_caught_up(rows.dropDuplicates(["message_id", "ok", "text"]), handle, f"{out}/checkpoint")
+
+
 def stream_relay_posts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Relay the text of original posts to a text topic, each message once.
 
     Kept: readable JSON posts with a string text, retweeted not true and no 'RT @' in the
     text. Unreadable messages go to ``<output>/rejects``. The relay topic is ``relay_messages`` in
-    the folder ``<output>/relay``, where ``stream_classify`` can read it; a message redelivered in a
-    later batch is redelivered there too. Returns message_id and text, each message once.
+    the folder ``<output>/relay``, where ``stream_classify`` can read it. Returns message_id and text.
     """
     out = output or scratch_path(spark, "stream_relay_posts")
-    rejects, relay = BatchOutput(f"{out}/rejects"), f"{out}/relay"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = MSG.parse_posts(batch).persist()
-        rejects.write(parsed.where(~F.col("ok")).select("message_id", "publish_ts", "payload"), batch_id)
-        originals = parsed.where(F.col("ok") & T.not_true(F.col("retweeted")) & ~T.is_repost_text(F.col("text")))
-        once = MSG.first_copy(originals.select("message_id", "publish_ts", "text"), "message_id", ["publish_ts", "text"])
-        once.select("message_id", "publish_ts", text_payload(F.col("text")).alias("payload")).write.mode(
-            "overwrite").parquet(f"{relay}/relay_messages-{batch_id}.parquet")
-        parsed.unpersist()
-
-    _run(lambda: _stream(spark, tables_dir, "post_messages"), handle, f"{out}/checkpoint")
-    relayed = topics.read_topic(spark, relay, topics.topic_table_pattern("relay_messages"))
+    _relay(_stream(spark, tables_dir, "post_messages"), F.lit(True), out)
+    relayed = topics.read_topic(spark, f"{out}/relay", topics.topic_table_pattern("relay_messages"))
+    # Copies of one message that differ in their text are sent one by one; the earliest counts here.
     return MSG.first_copy(relayed, "message_id", ["publish_ts", "payload"]).select(
         "message_id", F.col("payload").cast("string").alias("text"))
 
@@ -164,6 +177,37 @@ def stream_classify(spark: SparkSession, tables_dir: str, model_path: str | None
         "message_id", "tweet", F.col("predicted").cast("string").alias("sentiment"))
 
 
+TRACKED_PHRASES = ("coffee", "train delay", "summer travel")
+
+
+def live_sentiment(spark: SparkSession, tables_dir: str, model_path: str | None = None, output: str | None = None,
+                   phrases: tuple[str, ...] = TRACKED_PHRASES, langs: tuple[str, ...] = ("en",)) -> DataFrame:
+    """Relay original posts on the tracked phrases to a text topic, and classify them from there.
+
+    Two chained streams: one publishes each message and text once, the other scores the relay topic's
+    texts, uncleaned, with the stored classifier and appends them to the table ``<output>/sentiment``.
+    Each keeps a checkpoint and remembers what it has passed on, so restarts and late copies add no rows.
+    Returns message_id, tweet and sentiment.
+    """
+    out = output or scratch_path(spark, "live_sentiment")
+    model = _classifier(spark, tables_dir, model_path, out)
+    payload = json_object(utf8_text(F.col("payload")))
+    keep = json_string(payload, "$.lang").isin(*langs) & (F.size(match_phrases(F.col("text"), list(phrases))) > 0)
+    _relay(_stream(spark, tables_dir, "post_messages"), keep, out)
+    scored, rejects = BatchOutput(f"{out}/sentiment"), BatchOutput(f"{out}/undecodable")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rejects.write(batch.where("tweet IS NULL").select("message_id"), batch_id)
+        rows = logistic_predict(model, batch.where("tweet IS NOT NULL").withColumn("text", F.col("tweet")))
+        scored.write(rows.select("message_id", "tweet", F.col("predicted").cast("string").alias("sentiment")), batch_id)
+        batch.unpersist()
+
+    texts = MSG.decoded(_stream(spark, f"{out}/relay", "relay_messages")).select("message_id", F.col("payload_text").alias("tweet"))
+    run_until_caught_up(texts.dropDuplicates(["message_id", "tweet"]), handle, f"{out}/scoring-checkpoint")
+    return scored.read(spark).drop("batch_id")
+
+
 def stream_sentiment_share_per_hour(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                                     output: str | None = None) -> DataFrame:
     """Share of relayed messages classified negative per hour of (first) publish time.
