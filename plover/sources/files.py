@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plover.sources.csv_records import csv_records
 
 def read_lines(spark: SparkSession, path: str | list[str], skip_header: bool = False,
                **options: str) -> DataFrame:
@@ -51,32 +52,11 @@ def read_lines(spark: SparkSession, path: str | list[str], skip_header: bool = F
 def read_csv(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
     """Read post CSV files (header line, comma separators, double-quote quoting) as id, tweet.
 
-    Quoted fields may hold commas and line breaks and use a doubled quote for a quote, so a
-    file is parsed as a whole (CSV with quoted line breaks cannot be split safely); many files
-    still read in parallel. Records end at a line feed and a CR before it belongs to the line
-    ending, so CRLF files read like LF files, while line breaks inside quotes are kept exactly.
-    Extra fields are dropped, a missing second field is null (Spark's CSV parser also reads an
-    empty unquoted field as null), and empty lines give no record.
+    Each file's first record is its header. Extra fields are dropped, and a missing second field is
+    null, while an empty one is empty text. See ``csv_records`` for quotes, line ends and splitting.
     """
-    reader = (
-        spark.read.schema("id string, tweet string")
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("lineSep", "\n")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .options(**options)
-    )
-    rows = reader.csv(path)
-    # With line feed as the separator, the CR of a CRLF ending stays on the record's last
-    # field, and a CRLF blank line reads as a record holding only CR.
-    last_is_id = F.col("tweet").isNull()
-    rows = rows.where(~(last_is_id & (F.col("id") == "\r")))
-    return rows.select(
-        F.when(last_is_id, F.regexp_replace("id", "\r\\z", "")).otherwise(F.col("id")).alias("id"),
-        F.regexp_replace("tweet", "\r\\z", "").alias("tweet"),
-    )
+    records = csv_records(spark, path, **options).where("NOT is_header")
+    return records.select(F.get("fields", F.lit(0)).alias("id"), F.get("fields", F.lit(1)).alias("tweet"))
 
 
 def typed_post_ids(posts: DataFrame, column: str = "id") -> DataFrame:
