@@ -12,11 +12,11 @@ import duckdb
 import pytest
 
 from conftest import table_dir
-from plover.plans import messages, posts, salary, sentiment, storage
+from plover.plans import markets, messages, posts, salary, sentiment, storage
 from plover.streaming import deletions
 from plover.streaming import jobs as streams
 
-MODULES = (salary, posts, sentiment, messages, storage, streams, deletions)
+MODULES = (markets, salary, posts, sentiment, messages, storage, streams, deletions)
 
 
 def _cases():
