@@ -12,12 +12,13 @@ one window long; a longer passage is tiled with such phrases.
 from __future__ import annotations
 
 import itertools
-import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def _share_type(shares: int) -> np.dtype:
     return np.dtype("<u1" if shares < 0xFF else "<u2")
 
 
-def window_rows(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, window: int, shares: int) -> Iterator[tuple]:
+def window_rows(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, window: int, shares: int, name: str) -> Iterator[tuple]:
     """A slice's rows for the comparison: its distinct window hashes by share, and how to read the answers.
 
     The last row, of a negative share, holds the share of each window in order. A window that the
@@ -59,7 +60,6 @@ def window_rows(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, window: int,
     link[by_value] = first
     again = link != np.arange(len(hashes))
     share = (mix(hashes) % np.uint64(shares)).astype(_share_type(shares))
-    name = uuid.uuid4().hex
     sent = np.flatnonzero(~again)
     sent = sent[np.argsort(share[sent], kind="stable")]
     bounds = np.searchsorted(share[sent], np.arange(shares + 1))
@@ -68,7 +68,7 @@ def window_rows(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, window: int,
             docs, per_doc = np.unique(owner[sent[a:b]], return_counts=True)
             yield name, number, ids[docs].tobytes(), per_doc.astype("<i4").tobytes(), hashes[sent[a:b]].tobytes(), b"", b""
     share[again] = np.iinfo(share.dtype).max
-    yield name, -1 - int(name[:4], 16), ids.tobytes(), counts.tobytes(), share.tobytes(), link[again].astype("<i4").tobytes(), keys.tobytes()
+    yield name, -1 - zlib.crc32(name.encode()) % (1 << 16), ids.tobytes(), counts.tobytes(), share.tobytes(), link[again].astype("<i4").tobytes(), keys.tobytes()
 
 
 def mark_share(rows: pd.DataFrame) -> pd.DataFrame:
@@ -166,10 +166,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: s
     shares = min(max(1, -(-size // share_bytes)), _MOST_SHARES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task that runs again names its slices alike, so those that were compared before still fit.
+        part, numbers = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 ids, texts, keys = (c.slice(a, b - a) for c in batch.columns)
-                for row in window_rows(ids.to_numpy(), keys.to_numpy(), texts, window, shares):
+                name = f"{part}-{next(numbers)}"
+                for row in window_rows(ids.to_numpy(), keys.to_numpy(), texts, window, shares, name):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([v]) for v in row[:1]] + [pa.array([row[1]], pa.int32())] + [pa.array([v], pa.binary()) for v in row[2:]],
                         ["slice", "share", "docs", "counts", "hashes", "links", "text_keys"])

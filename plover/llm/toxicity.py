@@ -103,8 +103,11 @@ def count_letters(docs: DataFrame, text_column: str = "text") -> np.ndarray:
         total = np.zeros(_SYMBOLS**3, np.int64)
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                codes = _LETTER[text_bytes(batch.column(0).slice(a, b - a))[0]]
-                total += np.bincount((codes[:-2] * _SYMBOLS + codes[1:-1]) * _SYMBOLS + codes[2:], minlength=len(total))
+                texts = batch.column(0).slice(a, b - a)
+                codes = _LETTER[text_bytes(texts)[0]]
+                joined = _joined(texts, len(codes))
+                triples = (codes[:-2] * _SYMBOLS + codes[1:-1]) * _SYMBOLS + codes[2:]
+                total += np.bincount(triples[joined[1:] & joined[:-1]], minlength=len(total))
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["triple", "n"])
 
@@ -116,23 +119,36 @@ def count_letters(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(2, keepdims=True))
 
 
+def _joined(texts: pa.Array, size: int) -> np.ndarray:
+    """Whether each byte but the first belongs to the same text as the byte before it."""
+    joined = np.ones(size + 1, bool)
+    joined[text_bytes(texts)[1]] = False
+    return joined[1:-1] if size else joined[:0]
+
+
 def restored_words(texts: pa.Array, decode: Callable[[str], str]) -> tuple[Words, np.ndarray, Words, np.ndarray]:
     """Plain words with their texts, and restored ones with theirs."""
     words = find_words(texts, SPACED, fold_case=True)
     starts, ends, data = words.starts.copy(), words.ends.copy(), words.data
     owner = words.text_of_word()
+    # Neighbours of a byte count only if they belong to the same text, so texts are read alike whatever lies beside them.
+    joined = _joined(texts, len(data))
+    letter, same = _LETTER[data] > 0, np.zeros(len(data), bool)
+    same[1:] = joined & (data[1:] == data[:-1])
+    odd = np.zeros(len(data), bool)
+    odd[1:] |= joined & letter[:-1]
+    odd[:-1] |= joined & letter[1:]
+    odd &= _SIGN[data]
+    odd[1:] |= letter[1:] & same[1:] & same[:-1]
     disguise, doubled = np.zeros((2, len(data) + 1), np.int64)
-    if len(data) > 2:
-        letter = _LETTER[data] > 0
-        odd = np.zeros(len(data), bool)
-        odd[1:-1] = _SIGN[data[1:-1]] & (letter[:-2] | letter[2:])
-        odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
-        np.cumsum(odd, out=disguise[1:])
-        np.cumsum(letter[1:] & (data[1:] < 0x80) & (data[1:] == data[:-1]), out=doubled[2:])
-    plain_ends = ends.copy()
-    for _ in range(3):  # punctuation around a word is no part of it
-        plain_ends -= (plain_ends > starts + 1) & _EDGE[data[plain_ends - 1]]
-        starts += (plain_ends > starts + 1) & _EDGE[data[starts]]
+    np.cumsum(odd, out=disguise[1:])
+    np.cumsum(letter & (data < 0x80) & same, out=doubled[1:])
+    # Punctuation around a word is no part of it, but a word keeps one byte.
+    place = np.arange(len(data))
+    last = np.maximum.accumulate(np.where(_EDGE[data], -1, place))
+    first = np.minimum.accumulate(np.where(_EDGE[data], len(data), place)[::-1])[::-1]
+    plain_ends = np.maximum(last[ends - 1] + 1, starts + 1)
+    starts = np.minimum(first[starts], plain_ends - 1)
     flagged = disguise[plain_ends] > disguise[starts]
     twice = ~flagged & (doubled[plain_ends] > doubled[np.minimum(starts + 1, plain_ends)])
     single = (plain_ends - starts == 1) & (_LETTER[data[starts]] + _SIGN[data[starts]] > 0)
