@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from plover.llm.rows import release_memory
 from plover.llm.tokens import WordTokenizer
 
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -103,5 +104,8 @@ def pack(docs: DataFrame, definition: str, end_id: int, capacity: int = 4096, id
                 pa.default_memory_pool().release_unused()
         for size in sorted(waiting, reverse=True):
             yield from placed(size, waiting[size], last=True)
+        waiting.clear()
+        del tokenizer
+        release_memory()
 
     return source.mapInArrow(run, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +15,15 @@ from pyspark.sql.types import StructField, StructType
 SLICE_BYTES = 512 << 10
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Python workers live on after a task, often idle."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``slice_bytes`` of text each; one longer text is a slice of its own."""
     sizes = texts.cast(pa.large_string()).fill_null("")
@@ -45,5 +56,7 @@ def map_texts(docs: DataFrame, text_column: str, keep: list[str], fields: str,
             for row, end in slices(texts, slice_bytes):
                 yield pa.RecordBatch.from_arrays([rows.slice(row, end - row), *compute(texts.slice(row, end - row))], names)
             pa.default_memory_pool().release_unused()
+        del compute
+        release_memory()
 
     return source.mapInArrow(run, schema)

@@ -48,7 +48,7 @@ class WordTokenizer:
     chain. Both give the ids that encoding the text in one piece gives.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False, table_words: int = 1 << 18):
+    def __init__(self, definition: str, special_as_text: bool = False, table_words: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -124,7 +124,7 @@ class WordTokenizer:
             self._ids = np.concatenate([self._ids, ids])
         return places
 
-    def encode(self, texts: pa.Array, slice_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def encode(self, texts: pa.Array, slice_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Yield (first row, end row, ids, offsets): the ids of those rows and where each row begins.
 
         Null texts have no ids. Rows are taken in slices of about ``slice_bytes``, so memory stays bounded.
