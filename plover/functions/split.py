@@ -21,3 +21,8 @@ def split_hash(id_col: Column, seed: int = 0) -> Column:
 def is_held_out(id_col: Column, fraction: float, seed: int = 0) -> Column:
     """True when the row falls in the held-out fraction."""
     return split_hash(id_col, seed) < F.lit(fraction * TWO_32)
+
+
+def fold_of(id_col: Column, folds: int, seed: int = 1) -> Column:
+    """The cross-validation fold of a row, from 0: equal ranges of its hash."""
+    return F.floor(split_hash(id_col, seed) * folds / F.lit(TWO_32)).cast("int")

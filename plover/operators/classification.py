@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,18 +152,33 @@ def fit_logistic_pipeline(train: DataFrame, text_col: str, label: str = "label",
     C * n, so regParam = 1 / (C * n) with no feature scaling gives the same optimum. A
     tolerance of 1e-8 leaves the objective's gradient norm far below 1e-4 per training row.
     """
-    n = train.count()
-    pipeline = Pipeline(stages=[
-        terms_stage(text_col),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=NO_VOCABULARY_CAP,
-                        minDF=1.0, minTF=1.0),
-        LogisticRegression(featuresCol="features", labelCol="_y", regParam=1.0 / (c * max(n, 1)),
-                           elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                           maxIter=max_iter, tol=tol, family="binomial"),
-    ])
+    estimator = logistic_estimator(train.count(), c, max_iter, tol)
+    pipeline = Pipeline(stages=[terms_stage(text_col), count_stage(), estimator])
     return pipeline.fit(train.withColumn("_y", F.col(label).cast("double")))
 
 
+def count_stage() -> CountVectorizer:
+    """A pipeline stage counting every term of the rows that it is fitted on."""
+    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=NO_VOCABULARY_CAP, minDF=1.0, minTF=1.0)
+
+
+def logistic_estimator(n: int, c: float = 1.0, max_iter: int = 500, tol: float = 1e-8) -> LogisticRegression:
+    """Logistic regression of ``_y`` on term counts of ``n`` rows, with penalty weight ``c``."""
+    return LogisticRegression(featuresCol="features", labelCol="_y", regParam=1.0 / (c * max(n, 1)),
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                              maxIter=max_iter, tol=tol, family="binomial")
+
+
+def naive_bayes_estimator(negative: int, positive: int) -> NaiveBayes:
+    """Naive Bayes of ``_y`` on term counts, for so many rows of class 0 and class 1 (none of them 0).
+
+    MLlib smooths the class priors as well as the term weights. Dividing by these thresholds takes the
+    smoothing of the priors back, so predictions follow the plain class shares.
+    """
+    return NaiveBayes(featuresCol="features", labelCol="_y", smoothing=1.0, modelType="multinomial",
+                      thresholds=[(rows + 1) / rows for rows in (negative, positive)])
+
+
 def logistic_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per vocabulary term with its weight, plus a null-term row for the intercept.
 

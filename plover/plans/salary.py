@@ -225,8 +225,10 @@ def grouped_regression(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def score_with_stored_model(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                            output: str | None = None) -> DataFrame:
-    """Score every three-field line with the stored whole-table model and append to a table.
+                            output: str | None = None, table: str | None = None) -> DataFrame:
+    """Score every three-field line with the stored whole-table model and append to ``table``.
+
+    A named table lasts over runs; without a name the rows go to a new one.
 
     Fields are read as in the keyed summary (integers, else both zero); numbers stay typed.
     Lines without three fields go to ``<output>/rejects``. Without ``model_path`` the model is
@@ -242,7 +244,7 @@ def score_with_stored_model(spark: SparkSession, tables_dir: str, model_path: st
     scored = regression.score_with_constants(
         parsed.rows, "years", slope, intercept, "predicted_salary"
     ).select("line_id", "years", "salary", "predicted_salary")
-    name = tables.unique_table_name("salary_scored")
+    name = table or tables.unique_table_name("salary_scored")
     tables.append_table(scored, name, f"{out}/scored")
     return spark.table(name)
 
@@ -335,9 +337,11 @@ SALARY_TABLE_SCHEMA = StructType([
 ])
 
 
-def load_salary_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def load_salary_table(spark: SparkSession, tables_dir: str, output: str | None = None, table: str | None = None) -> DataFrame:
     """Bulk-load salary files into an all-string, not-null table, skipping each file's first line.
 
+    Rows are added to ``table``, which lasts over runs; without a name they go to a new one.
+
     A trailing CR is removed, lines are split at every comma, and lines of exactly three fields
     load unchanged; others go to ``<output>/rejects``. Loaded and rejected counts are written to
     ``<output>/counts``. Returns the loaded table.
@@ -353,7 +357,7 @@ def load_salary_table(spark: SparkSession, tables_dir: str, output: str | None =
     )
     rejected = tagged.where(F.size("_p") != 3).select("source_file", "line_no", "line_id", "value")
     rejected.write.mode("errorifexists").parquet(f"{out}/rejects")
-    name = tables.unique_table_name("salary_table")
+    name = table or tables.unique_table_name("salary_table")
     tables.ensure_table(spark, name, SALARY_TABLE_SCHEMA, f"{out}/table")
     tables.checked_insert(loaded, name)
     counts = tagged.agg(

@@ -9,7 +9,6 @@ held out for validation when its id's seeded hash falls in the first quarter.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from plover.operators import classification as C
 from plover.operators import posts as P
 from plover.session import materialise, scratch_path, shared_dir
 from plover.sinks import tables
+from plover.sinks.models import publish_model, published_model
 from plover.sources.tables import read_table
 
 HOLDOUT_FRACTION = 0.25
@@ -151,11 +151,13 @@ def fit_logistic(spark: SparkSession, tables_dir: str, output: str | None = None
 
 
 def train_text_classifier(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Train the logistic classifier, report F1 of class 1 on the held-out quarter, and store
-    the model with its vocabulary at ``<output>/model``: n_train, n_test, vocabulary_size, f1."""
+    """Train the logistic classifier, report F1 of class 1 on the held-out quarter, store the
+    model with its vocabulary at ``<output>/model`` and publish it for the scoring jobs: n_train, n_test, vocabulary_size, f1."""
     out = _out(spark, output, "train_text_classifier")
     rows = materialise(training_rows(spark, tables_dir), f"{out}/rows")
-    model = fit_text_classifier(spark, tables_dir, f"{out}/model")
+    model = C.fit_logistic_pipeline(rows.where(~F.col("held_out")), "text")
+    model.write().save(f"{out}/model")
+    publish_model(spark, model, shared_text_classifier_path(spark, tables_dir))
     held = C.logistic_predict(PipelineModel.load(f"{out}/model"), rows.where("held_out"))
     f1 = C.binary_f1(held).first()["f1"]
     sizes = rows.agg(F.count_if(~F.col("held_out")).alias("n_train"), F.count_if("held_out").alias("n_test")).first()
@@ -185,12 +187,6 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return digest[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def shared_text_classifier_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the classifier trained on these labelled posts is kept for the scoring jobs.
 
@@ -205,25 +201,16 @@ def shared_text_classifier_path(spark: SparkSession, tables_dir: str) -> str:
 def stored_text_classifier(spark: SparkSession, tables_dir: str, model_path: str | None, out: str) -> PipelineModel:
     """The stored logistic pipeline.
 
-    Without ``model_path``, the model kept for these labelled posts is loaded, after training
-    and storing it once if it is not there yet. A marker written after the model marks it
-    complete, so a half-written model is never loaded; a run that finds no marker trains into
-    its own folder.
+    Without ``model_path``, the model last published for these labelled posts is loaded. If there is
+    none yet, it is trained and published here.
     """
     if model_path is not None:
         return PipelineModel.load(model_path)
     shared = shared_text_classifier_path(spark, tables_dir)
-    if _exists(spark, f"{shared}/_COMPLETE"):
-        return PipelineModel.load(f"{shared}/model")
-    attempt = f"{shared}/attempt-{uuid.uuid4().hex[:12]}"
-    model = fit_text_classifier(spark, tables_dir, attempt)
-    if not _exists(spark, f"{shared}/model"):
-        try:
-            model.write().save(f"{shared}/model")
-        except Exception:
-            # Another run published the model first; this run keeps using its own copy.
-            return model
-        spark.createDataFrame([(attempt,)], "trained_by string").write.mode("overwrite").parquet(f"{shared}/_COMPLETE")
+    model = published_model(spark, shared)
+    if model is None:
+        model = fit_text_classifier(spark, tables_dir, f"{out}/model")
+        publish_model(spark, model, shared)
     return model
 
 
@@ -235,9 +222,10 @@ def clean_post_line(value) -> object:
 
 
 def label_posts(spark: SparkSession, tables_dir: str, model_path: str | None = None,
-                output: str | None = None) -> DataFrame:
+                output: str | None = None, table: str | None = None) -> DataFrame:
     """Clean the uploaded post lines (header lines skipped), label each with the stored
-    classifier and append (line_id, tweet, sentiment) to the labelled table."""
+    classifier and append (line_id, tweet, sentiment) to ``table``, which lasts over runs; without
+    a name, to a new table."""
     out = _out(spark, output, "label_posts")
     model = stored_text_classifier(spark, tables_dir, model_path, out)
     lines = read_table(spark, tables_dir, "post_lines").where(F.col("line_no") != 0)
@@ -247,7 +235,7 @@ def label_posts(spark: SparkSession, tables_dir: str, model_path: str | None = N
         "line_id", "tweet",
         F.when(F.col("predicted") == 0, "Positive").otherwise("Negative").alias("sentiment"),
     )
-    name = tables.unique_table_name("labelled_lines")
+    name = table or tables.unique_table_name("labelled_lines")
     tables.append_table(labelled, name, f"{out}/table")
     return spark.table(name)
 
