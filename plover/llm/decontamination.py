@@ -2,8 +2,9 @@
 
 Each slice of training text becomes a suffix array over its words. Every benchmark suffix is looked
 up by binary search, which gives all places where its first words occur. Matches of neighbouring
-suffixes join into the longest verbatim passages. Training text is neither shuffled nor copied;
-only the benchmark travels, in blocks of bounded size.
+suffixes join into the longest verbatim passages. Equal windows are looked up once, and each place of a
+text is matched with one place of an item, so texts and items that repeat a word thousands of times stay
+cheap. Training text is neither shuffled nor copied; only the benchmark travels, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plover.llm.rows import map_texts
-from plover.llm.words import ALPHANUMERIC, find_words, hash_words
+from plover.llm.words import ALPHANUMERIC, find_words, hash_words, mix
 
 WINDOW = 13
 #: Benchmark text that travels with a job at once; a larger benchmark takes several passes.
@@ -65,7 +66,12 @@ def search(order: np.ndarray, keys: np.ndarray, wanted: list[np.ndarray], behind
 
 
 class Benchmark:
-    """The windows of all benchmark items: 13 words each, or a shorter item as a whole."""
+    """The distinct windows of all benchmark items: 13 words each, or a shorter item as a whole.
+
+    ``begins`` and ``width`` describe each distinct window. The items that hold it are listed from
+    ``held[window]`` to ``held[window + 1]``: ``item``, ``at`` (where it first stands there) and ``often``
+    (whether it stands there again). ``window_at`` has the window that begins at each word, or -1.
+    """
 
     def __init__(self, ids: list[str], texts: list[str], window: int):
         words = find_words(pa.array(texts, pa.string()), ALPHANUMERIC, fold_case=True)
@@ -75,7 +81,23 @@ class Benchmark:
         item = words.text_of_word()
         width = np.minimum(sizes, window)[item]
         begins = np.flatnonzero(np.arange(len(item)) + width <= words.first[item + 1])
-        self.begins, self.width, self.item = begins, width[begins], item[begins]
+        width, item = width[begins], item[begins]
+        kind = width.astype(np.uint64)
+        for i in range(window):
+            inside = np.flatnonzero(i < width)
+            kind[inside] = mix(kind[inside] * np.uint64(3) + self.hashes[begins[inside] + i])
+        kind = np.unique(kind, return_inverse=True)[1]
+        self.window_at, self.owner = np.full(len(self.hashes) + 1, -1), np.append(words.text_of_word(), -1)
+        self.window_at[begins] = kind
+        order = np.lexsort([begins, item, kind])
+        kind, item, begins, width = kind[order], item[order], begins[order], width[order]
+        first = np.ones(len(kind), bool)
+        first[1:] = (kind[1:] != kind[:-1]) | (item[1:] != item[:-1])
+        self.often = np.diff(np.append(np.flatnonzero(first), len(first))) > 1
+        kind, self.item, self.at = kind[first], item[first], begins[first]
+        head = np.flatnonzero(np.diff(kind, prepend=-1))
+        self.held = np.append(head, len(kind))
+        self.begins, self.width = self.at[head], width[first][head]
         self.low, self.high = (self._bounds(fill) for fill in (0, (1 << int(_SYMBOL)) - 1))
 
     def _bounds(self, fill: int) -> list[np.ndarray]:
@@ -91,13 +113,13 @@ class Benchmark:
             parts.append(part)
         return parts
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(text's word bounds, text, word position, window) of every window found in the texts."""
+    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(text's word bounds, word hashes, text, word position, window) of every window found in the texts."""
         words = find_words(texts, ALPHANUMERIC, fold_case=True)
         hashes = hash_words(words)
         none = np.zeros(0, np.int64)
         if not len(hashes) or not len(self.begins):
-            return words.first, none, none, none
+            return words.first, hashes, none, none, none
         keys = word_keys(hashes)
         order = suffix_array(keys, len(hashes))
         low, high = search(order, keys, self.low, behind=False), search(order, keys, self.high, behind=True)
@@ -111,24 +133,40 @@ class Benchmark:
         for i in range(int(self.width.max())):
             inside = np.flatnonzero(same & (i < self.width[window]))
             same[inside] = hashes[place[inside] + i] == self.hashes[self.begins[window[inside]] + i]
-        return words.first, text[same], place[same], window[same]
+        return words.first, hashes, text[same], place[same], window[same]
 
     def matches(self, texts: pa.Array) -> list[pa.Array]:
         """Number of words and longest verbatim matches of each text."""
-        first, text, place, window = self.occurrences(texts)
-        item, at = self.item[window], self.begins[window]
-        shift = place - at
-        order = np.lexsort([place, shift, item, text])
-        text, item, place, at, shift, end = (x[order] for x in (text, item, place, at, shift, place + self.width[window]))
-        begins = np.ones(len(text), bool)
-        begins[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (place[1:] > end[:-1])
+        first, hashes, text, place, window = self.occurrences(texts)
+        copies = self.held[window + 1] - self.held[window]
+        holder = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies - self.held[window], copies)
+        text, place, window = (np.repeat(x, copies) for x in (text, place, window))
+        item = self.item[holder]
+        order = np.lexsort([place, item, text])
+        text, item, place, window, holder = (x[order] for x in (text, item, place, window, holder))
+        at, follows = self.at[holder], np.zeros(len(text), bool)
+        follows[1:] = (text[1:] == text[:-1]) & (item[1:] == item[:-1]) & (place[1:] == place[:-1] + 1)
+        # Where an item repeats a window, the passage that reaches this place goes on if it can.
+        for i in np.flatnonzero(self.often[holder] & follows).tolist():
+            after = at[i - 1] + 1
+            if self.window_at[after] == window[i] and self.owner[after] == item[i]:
+                at[i] = after
+        begins = ~follows
+        begins[1:] |= at[1:] != at[:-1] + 1
         head = np.flatnonzero(begins)
-        tail = np.append(head[1:], len(text))[: len(head)] - 1
+        end = place[np.append(head[1:], len(text))[: len(head)] - 1] + self.width[window[head]]
+        text, item, place, at = text[head], item[head], place[head], at[head]
+        # A passage may begin before the place where it was taken up.
+        longer = np.arange(len(head))
+        while len(longer):
+            longer = longer[(place[longer] > first[text[longer]]) & (at[longer] > self.first[item[longer]])]
+            longer = longer[hashes[place[longer] - 1] == self.hashes[at[longer] - 1]]
+            place[longer] -= 1
+            at[longer] -= 1
         runs = pa.StructArray.from_arrays(
-            [pa.array(self.ids[item[head]], pa.string()), *(pa.array(x.astype(np.int32)) for x in (
-                at[head] - self.first[item[head]], place[head] - first[text[head]], end[tail] - place[head]))],
+            [pa.array(self.ids[item], pa.string()), *(pa.array(x.astype(np.int32)) for x in (at - self.first[item], place - first[text], end - place))],
             ["item_id", "item_word", "doc_word", "words"])
-        bounds = np.searchsorted(text[head], np.arange(len(texts) + 1)).astype(np.int32)
+        bounds = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
         return [pa.array(np.diff(first)), pa.ListArray.from_arrays(pa.array(bounds), runs)]
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from plover.llm.decontamination import drop_contaminated, find_passages
+from plover.llm.decontamination import Benchmark, drop_contaminated, find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -69,3 +71,26 @@ def test_drops_contaminated_documents_only(spark):
     assert drop_contaminated(left, right.where("false")).count() == len(docs)
     assert drop_contaminated(left.where("false"), right).columns == ["doc_id", "text"]
     assert drop_contaminated(left.withColumn("text", F.lit(None).cast("string")), right).count() == len(docs)
+
+
+def test_repeated_words_stay_cheap():
+    """Made-up tables of numbers: an item of 2,000 zeros against 250,000 zeros."""
+    benchmark = Benchmark(["zeros", "mixed"], ["0 " * 2000, "1 " + "0 " * 20], 13)
+    tracemalloc.start()
+    n_words, matches = benchmark.matches(pa.array(["0 " * 250_000, "0 " * 12, "9 1 " + "0 " * 20]))
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+    assert n_words.to_pylist() == [250_000, 12, 22]
+    long, short, copy = matches.to_pylist()
+    covered = set()
+    for m in long:
+        covered.update(range(m["doc_word"], m["doc_word"] + m["words"]))
+    assert len(covered) == 250_000 and max(m["words"] for m in long) == 2000 and short == []
+    assert {"item_id": "mixed", "item_word": 0, "doc_word": 1, "words": 21} in copy
+
+
+def test_passages_are_as_long_as_they_can_be():
+    """Made-up words: the item has one stretch twice, and the text copies the second with what follows it."""
+    twice, tail = " ".join(f"w{i}" for i in range(13)), " ".join(f"t{i}" for i in range(5))
+    _, matches = Benchmark(["a"], [f"{twice} x {twice} {tail}"], 13).matches(pa.array([f"y {twice} {tail} z"]))
+    assert {"item_id": "a", "item_word": 14, "doc_word": 1, "words": 18} in matches.to_pylist()[0]
