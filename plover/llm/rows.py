@@ -43,7 +43,7 @@ def map_texts(docs: DataFrame, text_column: str, keep: list[str], fields: str,
     array per field. Carried columns sit in a struct, so their names can't clash with the fields.
     """
     inside = text_column in keep
-    columns = [F.struct(*[docs[c].alias(c) for c in keep]).alias("row")]
+    columns = [F.struct(*[docs[c].alias(c) for c in keep] or [F.lit(True).alias("any")]).alias("row")]
     source = docs.select(*columns, *([] if inside else [docs[text_column].alias("text")]))
     schema = StructType([StructField("row", source.schema["row"].dataType), *StructType.fromDDL(fields)])
     names = schema.names
