@@ -1,9 +1,11 @@
 """Terms that disclose an entity: signatures, rare words, near copies and whole windows. All people are invented."""
 
+import hashlib
 import math
 import re
 
 from plover.llm.disclosure import KINDS, find_disclosures, sanitise
+from plover.llm.jobs import personal_data
 
 SCHEMA = "doc_id long, text string"
 
@@ -52,3 +54,14 @@ def test_sanitised_texts_keep_all_else(spark):
     got = sorted(map(tuple, sanitise(table).collect()), key=str)
     assert got == sorted([(i, t and t.replace("Qorv", "").replace("jq@mail.example", "<email>"), k) for i, t, k in docs], key=str)
     assert sanitise(table.where("false")).collect() == [] and sanitise(table).columns == table.columns
+
+
+def test_each_kind_is_counted_apart(spark, scratch):
+    """Invented addresses and numbers."""
+    folder = scratch("personal")
+    texts = [(1, "a@b.example 1.2.3.4 5.6.7.8 c@d.example"), (2, "4111 1111 1111 1111"), (3, "x@y.example +1 (555) 010-2030"), (4, None)]
+    spark.createDataFrame(texts, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    got = {r["doc_id"]: r for r in personal_data(spark, folder).collect()}
+    assert {i: tuple(r)[1:5] for i, r in got.items()} == {1: (2, 2, 0, 0), 2: (0, 0, 1, 0), 3: (1, 0, 0, 1), 4: (0, 0, 0, 0)}
+    places = {1: "email:0:11,ip:12:19,ip:20:27,email:28:39", 2: "card:0:19", 3: "email:0:11,phone:12:29", 4: ""}
+    assert {i: r["base_sha256"] for i, r in got.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in places.items()}
