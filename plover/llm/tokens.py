@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 
@@ -54,8 +53,7 @@ class WordTokenizer:
 
         self._whole = Tokenizer.from_str(definition)
         self._whole.encode_special_tokens = special_as_text
-        parts = json.loads(definition) | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}
-        self._merges = Tokenizer.from_str(json.dumps(parts))
+        self._merges = Tokenizer(self._whole.model)  # both share one vocabulary in memory
         self._marks = {m: self._whole.encode(m, add_special_tokens=False).ids for m in ".,"}
         alphabet = self._byte_letters()
         self._table_words = table_words
