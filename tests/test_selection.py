@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from conftest import table_dir
 
+from plover.operators import logistic
 from plover.operators import selection as S
 from plover.plans import salary, selection, sentiment
 from plover.sinks.models import publish_model, published_model
@@ -110,3 +111,16 @@ def test_named_tables_keep_the_rows_of_every_run(spark, job):
     name = unique_table_name("lasting")
     once = job(spark, table_dir("sf0.001"), table=name).count()
     assert job(spark, table_dir("sf0.001"), table=name).count() == 2 * once == spark.table(name).count()
+
+
+def test_terms_of_single_posts_are_fitted_without_the_driver(spark, monkeypatch):
+    """Made-up posts, most with a link of their own and some twice; scores equal a plain fit over all terms."""
+    rows = [(i % 5, int(i * 7 % 11 < 4), f"w{i % 3}x w{i % 7}x w{i % 7}x link{i % 84} link{i % 84}") for i in range(120)]
+    sizes, minimise = [], logistic._minimise
+    monkeypatch.setattr(logistic, "_minimise", lambda start: sizes.append(len(start)) or minimise(start))
+    scores = S.cross_validate(spark.createDataFrame(rows, "fold int, label int, text string"), ["logistic_1"], 5)
+    got = sorted((r["fold"], r["label"], r["score"] / 2) for r in scores.collect())
+    plain = _plain_scores([(f, y, t.split()) for f, y, t in rows], 1.0)
+    want = sorted((f, y, s) for f, (labels, values) in enumerate(plain) for y, s in zip(labels, values, strict=True))
+    assert abs(np.array(got) - np.array(want)).max() < 1e-3
+    assert max(sizes) < 20
