@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from plover.functions import text as T
 from plover.operators import accounts as A
+from plover.operators import messages as M
 from plover.operators import quotes as Q
 from plover.operators.classification import logistic_predict
-from plover.operators.messages import quote_bars
 from plover.operators.posts import latest_landing
 from plover.plans.messages import QUOTE_BARS_SQL
 from plover.plans.posts import UPSERT_LANDED_POSTS_SQL
@@ -23,7 +23,7 @@ CASHTAG = r"\$([\p{L}\p{N}_]+)"
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quote_bars(topics.read_topic(spark, tables_dir, topics.topic_table_pattern("quote_messages")))
+    return M.quote_bars(topics.read_topic(spark, tables_dir, topics.topic_table_pattern("quote_messages")))
 
 
 def _posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
