@@ -34,8 +34,10 @@ def spliced(ids: np.ndarray, first: np.ndarray, codes: np.ndarray) -> tuple[np.n
 
 
 def _lots(words: pa.Array, size: int = 8192) -> Iterator[list[str]]:
+    """The words in lists of that many. They hold no line feed, so a lot leaves Arrow as one string, which is much faster."""
     for start in range(0, len(words), size):
-        yield words.slice(start, size).to_pylist()
+        lot = words.slice(start, size)
+        yield pc.binary_join(pa.ListArray.from_arrays([0, len(lot)], lot), pa.scalar("\n", words.type))[0].as_py().split("\n")
 
 
 class WordTokenizer:
@@ -78,12 +80,12 @@ class WordTokenizer:
             # The library keeps over a hundred bytes for each token of a call, so words go in small lots.
             runs, sizes = [], []
             for lot in _lots(distinct.dictionary):
-                letters = "\n".join(lot).translate(self._letters).split("\n")
+                letters = [w if w.isascii() else w.translate(self._letters) for w in lot]
                 encoded = self._merges.encode(letters, is_pretokenized=True, add_special_tokens=False)
                 runs.append(np.array(encoded.ids, np.uint32))
                 sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(letters)))
             ids, first = np.concatenate(runs), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-        others = [e.ids for lot in _lots(words.filter(pc.invert(plain))) for e in self._whole.encode_batch(lot, add_special_tokens=False)]
+        others = [e.ids for lot in _lots(words.filter(pc.invert(plain))) for e in self._whole.encode_batch_fast(lot, add_special_tokens=False)]
         # A table of runs: the stems, the two marks, then the other words.
         tail = [self._marks["."], self._marks[","], *others]
         tail_first = np.cumsum([0, *map(len, tail)]) + len(ids)
@@ -112,11 +114,12 @@ class WordTokenizer:
         if len(self._words) > self._table_words:
             self._forget()
         places = pc.index_in(words, value_set=self._words)
-        new = words.filter(pc.is_null(places))
+        lacking = pc.is_null(places)
+        new = words.filter(lacking)
         places = places.fill_null(0).to_numpy().astype(np.int64)
         if len(new):
             ids, first = self._word_ids(new)
-            places[pc.is_in(words, value_set=new).to_numpy(zero_copy_only=False)] = len(self._words) + np.arange(len(new))
+            places[lacking.to_numpy(zero_copy_only=False)] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
             self._first = np.concatenate([self._first, first[1:] + len(self._ids)])
             self._ids = np.concatenate([self._ids, ids])

@@ -29,6 +29,16 @@ def test_ids_equal_the_tokenizers(spark):
                 assert ids[offsets[k - row] : offsets[k - row + 1]].tolist() == want
 
 
+def test_ids_of_many_distinct_words(spark):
+    """Made-up words, more than are encoded at a time, some with accents or odd separators."""
+    definition = tokenizer_text("word_bpe_49k.json")
+    plain, odd = Tokenizer.from_str(definition), ["", "é", "Ÿ", "\x1d", "\u2028", "\x85", ".", ",", "-é"]
+    text = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}{odd[i % 9]}" for i in range(17_000))
+    (_, _, ids, offsets), = WordTokenizer(definition).encode(pa.array([text, None]))
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert offsets.tolist() == [0, len(ids), len(ids)]
+
+
 def test_pieces_tile_documents_and_sequences(spark):
     definition = tokenizer_text("word_bpe_49k.json")
     plain = Tokenizer.from_str(definition)
