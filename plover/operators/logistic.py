@@ -1,4 +1,4 @@
-"""Logistic regressions for cross-validation, all fitted side by side without moving rare terms.
+"""Logistic regressions on term counts, fitted side by side without moving rare terms in every step.
 
 Most terms of a large set of posts stand in one text only: links, numbers, misspelt words. The best weight
 of such a term follows from how well the other terms explain its text, so it is found beside the text, by
@@ -17,9 +17,10 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.operators.classification import NO_VOCABULARY_CAP
 from plover.session import materialise, scratch_path
 
+# Largest vocabulary CountVectorizer may keep: effectively no cap.
+NO_VOCABULARY_CAP = (1 << 31) - 1
 #: Stands in every text, so its weight is the intercept. It can't be a term, as terms hold no space.
 INTERCEPT = " "
 #: Steps that the search for the minimum remembers, and passes over the texts after which it ends in any case.
@@ -57,23 +58,39 @@ def _explained(margin: np.ndarray, room: np.ndarray, n0: np.ndarray, n1: np.ndar
     return u
 
 
+def _texts(rows: DataFrame, folds: int) -> tuple[DataFrame, list[str]]:
+    """Each distinct text (columns terms and rows) of rows with terms, label and fold, and the terms that several texts share."""
+    counts = [F.count_if((F.col("label") == y) & (F.col("fold") == f)) for y in (0, 1) for f in range(folds)]
+    texts = rows.groupBy(F.concat("terms", F.array(F.lit(INTERCEPT))).alias("terms")).agg(F.array(*counts).alias("rows"))
+    least = float(min(2, texts.limit(2).count()))
+    return texts, CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=NO_VOCABULARY_CAP, minDF=least).fit(texts).vocabulary
+
+
+def _arrays(batch: pa.RecordBatch, known: pa.Array) -> tuple[list[np.ndarray], tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """Texts as arrays over the ``known`` shared terms, and for each of their own terms: the text, the term and its count there."""
+    sizes = pc.list_value_length(batch.column(0)).to_numpy()
+    text, words = np.repeat(np.arange(len(sizes)), sizes), batch.column(0).flatten()
+    codes = pc.index_in(words, value_set=known)
+    is_own = pc.is_null(codes).to_numpy(zero_copy_only=False)
+    places, counts = np.unique(text[~is_own] * len(known) + codes.drop_null().to_numpy(), return_counts=True)
+    rare = words.filter(pa.array(is_own)).dictionary_encode()
+    width = max(len(rare.dictionary), 1)
+    rare_places, rare_counts = np.unique(text[is_own] * width + rare.indices.to_numpy(), return_counts=True)
+    own = np.bincount(rare_places // width, rare_counts.astype(float) ** 2, len(sizes))
+    arrays = (places // len(known), places % len(known), counts, own, batch.column(1).flatten().to_numpy())
+    typed = [a.astype(t) for a, t in zip(arrays, _BLOCK.values(), strict=True)]
+    return typed, (rare_places // width, rare.dictionary.take(pa.array(rare_places % width)), rare_counts)
+
+
 def _blocks(texts: DataFrame, shared: list[str]) -> DataFrame:
     """The texts (columns terms and rows) as arrays over the shared terms, one row of arrays per batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(shared, pa.string())
         for batch in batches:
-            sizes = pc.list_value_length(batch.column(0)).to_numpy()
-            text, words = np.repeat(np.arange(len(sizes)), sizes), batch.column(0).flatten()
-            codes = pc.index_in(words, value_set=known)
-            is_own = pc.is_null(codes).to_numpy(zero_copy_only=False)
-            places, counts = np.unique(text[~is_own] * len(shared) + codes.drop_null().to_numpy(), return_counts=True)
-            rare = words.filter(pa.array(is_own)).dictionary_encode()
-            rare_places, rare_counts = np.unique(text[is_own] * max(len(rare.dictionary), 1) + rare.indices.to_numpy(), return_counts=True)
-            own = np.bincount(rare_places // max(len(rare.dictionary), 1), rare_counts.astype(float) ** 2, len(sizes))
-            arrays = (places // len(shared), places % len(shared), counts, own, batch.column(1).flatten().to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array([a.astype(t).tobytes()]) for a, t in zip(arrays, _BLOCK.values(), strict=True)], list(_BLOCK))
+            yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()]) for a in _arrays(batch, known)[0]], list(_BLOCK))
 
-    return texts.select("terms", "rows").mapInArrow(run, ", ".join(f"{name} binary" for name in _BLOCK))
+    return materialise(texts.select("terms", "rows").mapInArrow(run, ", ".join(f"{name} binary" for name in _BLOCK)),
+                       scratch_path(texts.sparkSession, "logistic-texts"))
 
 
 class _Fits:
@@ -193,6 +210,31 @@ def _fit(blocks: DataFrame, fits: _Fits, shared: list[str], share: np.ndarray) -
     return best
 
 
+def fit_weights(rows: DataFrame, penalty: float, share: float) -> tuple[list[str], np.ndarray, float]:
+    """Terms, their weights and the intercept of a logistic regression on all ``rows`` (columns terms and label).
+
+    ``penalty`` is the penalty weight C and ``share`` that of class 1, above 0 and below 1. Terms of single
+    texts travel to the Spark driver once, with their final weights.
+    """
+    texts, shared = _texts(rows.withColumn("fold", F.lit(0)), 2)
+    fits = _Fits(2, [1], [penalty])  # The fold left out is empty.
+    weights = _fit(_blocks(texts, shared), fits, shared, np.array([share]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(shared, pa.string())
+        for batch in batches:
+            (text, term, count, own, sizes), (place, words, times) = _arrays(batch, known)
+            learn = sizes.reshape(-1, 2, fits.folds).sum(2)[:, :, None]
+            u = fits.scores(weights, text, term, count, own, learn)
+            missed = penalty * (learn[:, 1] - learn.sum(1) * _sigmoid(u))
+            yield pa.RecordBatch.from_arrays([words, pa.array(times * missed[place, 0])], ["term", "weight"])
+
+    own = texts.select("terms", "rows").mapInArrow(run, "term string, weight double").toArrow()
+    found = dict(zip(shared, weights[:, 0].tolist(), strict=True))
+    intercept = found.pop(INTERCEPT)
+    return [*found, *own["term"].to_pylist()], np.concatenate([[*found.values()], own["weight"].to_numpy()]), intercept
+
+
 def score_left_out(rows: DataFrame, penalties: dict[str, float], folds: int, fitted: dict[int, float]) -> DataFrame:
     """Every row of the ``fitted`` folds, as scored by logistic regressions that learn from all other folds.
 
@@ -201,11 +243,8 @@ def score_left_out(rows: DataFrame, penalties: dict[str, float], folds: int, fit
     ``penalties`` gives each candidate's penalty weight C. Returns candidate, fold, label and score, the log
     odds of class 1. Rows with the same terms are fitted as one text that counts as often.
     """
-    counts = [F.count_if((F.col("label") == y) & (F.col("fold") == f)) for y in (0, 1) for f in range(folds)]
-    texts = rows.groupBy(F.concat("terms", F.array(F.lit(INTERCEPT))).alias("terms")).agg(F.array(*counts).alias("rows"))
-    least = float(min(2, texts.limit(2).count()))
-    shared = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=NO_VOCABULARY_CAP, minDF=least).fit(texts).vocabulary
-    blocks = materialise(_blocks(texts, shared), scratch_path(rows.sparkSession, "logistic-texts"))
+    texts, shared = _texts(rows, folds)
+    blocks = _blocks(texts, shared)
     models = [(name, fold) for name in penalties for fold in fitted]
     fits = _Fits(folds, [f for _, f in models], [penalties[n] for n, _ in models])
     weights = _fit(blocks, fits, shared, np.array([fitted[f] for _, f in models]))

@@ -28,6 +28,9 @@ def _rows(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, Da
 
 
 def _fit(candidate: str, train: DataFrame) -> PipelineModel:
+    penalty = S.CANDIDATES[candidate]
+    if penalty is not None:
+        return C.fit_logistic_pipeline(train, "text", c=penalty)
     sizes = S.class_sizes(train)
     stages = [C.terms_stage("text"), C.count_stage(), S.estimator(candidate, sizes.get((0,), 0), sizes.get((1,), 0))]
     return Pipeline(stages=stages).fit(train.withColumn("_y", F.col("label").cast("double")))

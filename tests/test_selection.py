@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from conftest import table_dir
 
-from plover.operators import logistic
+from plover.operators import classification, logistic
 from plover.operators import selection as S
 from plover.plans import salary, selection, sentiment
 from plover.sinks.models import publish_model, published_model
@@ -124,3 +124,17 @@ def test_terms_of_single_posts_are_fitted_without_the_driver(spark, monkeypatch)
     want = sorted((f, y, s) for f, (labels, values) in enumerate(plain) for y, s in zip(labels, values, strict=True))
     assert abs(np.array(got) - np.array(want)).max() < 1e-3
     assert max(sizes) < 20
+
+
+def test_stored_model_is_fitted_without_sending_terms_of_single_posts_in_every_step(spark, monkeypatch):
+    """Made-up posts, most with a link of their own; all terms get the weights of a plain fit."""
+    rows = [(int(i * 7 % 11 < 4), f"w{i % 3}x w{i % 7}x w{i % 7}x link{i % 84} link{i % 84}") for i in range(120)]
+    sizes, minimise = [], logistic._minimise
+    monkeypatch.setattr(logistic, "_minimise", lambda start: sizes.append(len(start)) or minimise(start))
+    model = classification.fit_logistic_pipeline(spark.createDataFrame(rows, "label int, text string"), "text", c=2.0)
+    vocabulary = sorted({t for _, text in rows for t in text.split()})
+    want = _logistic(_counts([text.split() for _, text in rows], vocabulary), np.array([y for y, _ in rows]), 2.0)
+    got = {r["term"]: r["weight"] for r in classification.logistic_weights(spark, model).collect()}
+    assert len(got) == len(want) and max(sizes) < 20
+    assert abs(np.array([got[t] for t in (*vocabulary, None)]) - want).max() < 1e-3
+    assert not model.stages[-1].isSet("lowerBoundsOnCoefficients")
